@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import cleaning, curation, revenue
-from ledgerflow.sources.tables import landed
+from ledgerflow.operators import cleaning, curation, customers, events, quality, revenue, timeseries
+from ledgerflow.sources.tables import landed, raw
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +75,86 @@ def city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refunds_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.refunds_monthly(_sales(spark, tables_dir))
+
+
+def routing_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed row's routing date as written."""
+    return curation.routing_dates(landed(spark, tables_dir))
+
+
+def data_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.data_quality_daily(landed(spark, tables_dir))
+
+
+def duplicate_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_id_conflicts(landed(spark, tables_dir))
+
+
+def discount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.discount_anomalies(raw(spark, tables_dir))
+
+
+def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.top_customers(_sales(spark, tables_dir))
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_rfm(_sales(spark, tables_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.monthly_cohort_retention(_sales(spark, tables_dir))
+
+
+def new_vs_returning_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.new_vs_returning_monthly(_sales(spark, tables_dir))
+
+
+def customer_interpurchase_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_interpurchase_gap(_sales(spark, tables_dir))
+
+
+def repeat_purchase_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.repeat_purchase_rate_by_category(_sales(spark, tables_dir))
+
+
+def category_affinity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.category_affinity_pairs(_sales(spark, tables_dir))
+
+
+def running_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.running_daily_revenue(_sales(spark, tables_dir))
+
+
+def revenue_7day_moving_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.revenue_7day_moving_avg(_sales(spark, tables_dir))
+
+
+def revenue_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.revenue_anomaly_days(_sales(spark, tables_dir))
+
+
+def category_mom_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.category_mom_growth(_sales(spark, tables_dir))
+
+
+def exp_smoothing_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.exp_smoothing_daily_revenue(_sales(spark, tables_dir))
+
+
+def parse_transaction_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with their strictly parsed event time; fails on an unreadable date."""
+    return events.parse_transaction_time(raw(spark, tables_dir))
+
+
+def sort_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with their position in event-time order."""
+    return events.sort_by_date(raw(spark, tables_dir))
+
+
+def hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.hourly_sales_profile(raw(spark, tables_dir))
+
+
+def purchase_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.purchase_sessions(raw(spark, tables_dir))
