@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import cleaning, curation, customers, events, quality, revenue, timeseries
-from ledgerflow.sources.tables import landed, raw
+from ledgerflow.operators import cleaning, curation, customers, events, inbound, quality, revenue, timeseries
+from ledgerflow.sources.tables import landed, messages, raw
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,3 +158,40 @@ def hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchase_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.purchase_sessions(raw(spark, tables_dir))
+
+
+def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inbound.decode_payloads(messages(spark, tables_dir))
+
+
+def landing_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inbound.landing_day_counts(messages(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inbound.late_arrivals(messages(spark, tables_dir))
+
+
+def message_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row encoded as a keyed JSON message and decoded back."""
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.messages import encode_row
+    from ledgerflow.plans.publish import decode_messages
+    from ledgerflow.schema import TXN_COLUMNS, TXN_SCHEMA
+
+    rows = raw(spark, tables_dir)
+    encoded = rows.select(
+        F.col("Transaction_ID").cast("string").alias("key"), encode_row(TXN_COLUMNS, TXN_SCHEMA).alias("value")
+    )
+    return decode_messages(encoded)
+
+
+def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table written as a CSV export in a fresh folder and read back with its schema."""
+    from ledgerflow.sources.csv_files import read_export, write_csv
+    from ledgerflow.workspace import new_folder
+
+    folder = new_folder(spark, "csv-export")
+    write_csv(raw(spark, tables_dir), folder)
+    return read_export(spark, folder)
