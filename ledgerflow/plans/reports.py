@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import cleaning, curation, customers, events, inbound, quality, revenue, timeseries
+from ledgerflow.operators import cleaning, curation, customers, events, inbound, quality, revenue, sketches, timeseries
 from ledgerflow.sources.tables import landed, messages, raw
 
 
@@ -195,3 +195,37 @@ def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_folder(spark, "csv-export")
     write_csv(raw(spark, tables_dir), folder)
     return read_export(spark, folder)
+
+
+def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_daily_distinct_customers(_sales(spark, tables_dir))
+
+
+def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_revenue_quantiles(_sales(spark, tables_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_products(_sales(spark, tables_dir))
+
+
+def stratified_sample_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.stratified_sample_monthly(_sales(spark, tables_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerflow.operators import models
+
+    return models.customer_segments_kmeans(_sales(spark, tables_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerflow.operators import models
+
+    return models.daily_revenue_forecast(_sales(spark, tables_dir))
+
+
+def discount_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerflow.operators import models
+
+    return models.discount_propensity_model(_sales(spark, tables_dir))
