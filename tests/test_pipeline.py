@@ -94,3 +94,38 @@ def test_messages_decode_back_to_rows(spark, small_dir):
     )
     assert back.drop("key").exceptAll(expected).count() == 0
     assert expected.exceptAll(back.drop("key")).count() == 0
+
+
+def test_replay_publishes_every_row_in_key_date_order(spark, tables_dir, tmp_path):
+    from pyspark.sql import Window
+
+    from ledgerflow.plans.publish import replay
+    from ledgerflow.sources.tables import raw
+
+    work = str(tmp_path / "replay")
+    msgs = replay(spark, tables_dir, work)
+    assert msgs.columns == ["key", "value"]
+    rows = raw(spark, tables_dir)
+    assert msgs.count() == rows.count()
+    decoded = decode_messages(msgs)
+    expected = prepare_rows(rows).drop("position").select(
+        *[
+            F.when(~F.isnan(c), F.col(c)).alias(c) if t == "double" else
+            (F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c) if c == "Transaction_Date" else F.col(c))
+            for c, t in prepare_rows(rows).drop("position").dtypes
+        ]
+    )
+    assert decoded.drop("key").exceptAll(expected).count() == 0
+    assert expected.exceptAll(decoded.drop("key")).count() == 0
+    # Within each topic file, messages sharing a key come in ascending date order.
+    topic = spark.read.parquet(f"{work}/topic").select(
+        "key", F.col("value").cast("string").alias("v"), F.input_file_name().alias("f"),
+        F.monotonically_increasing_id().alias("pos"),
+    )
+    dated = topic.select(
+        "key", "f", "pos", F.get_json_object("v", "$.Transaction_Date").alias("d")
+    ).where(F.col("key").isNotNull())
+    w = Window.partitionBy("f", "key").orderBy("pos")
+    out_of_order = dated.withColumn("prev", F.lag("d").over(w)).where(F.col("prev") > F.col("d")).count()
+    assert out_of_order == 0
+    assert spark.read.text(f"{work}/prepared").count() == rows.count() + 1
