@@ -90,7 +90,43 @@ def landing_date(text: Column | str) -> Column:
     return F.when(text.rlike(_DATE_IS_STRING), routing_date(date_text(text)))
 
 
-def reject_reason(text: Column | str, decoded_ok: Column | None = None) -> Column:
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row.
+
+    Spark evaluates a lambda's argument once, so binding an expensive value
+    (a JSON parse) through a one-element ``transform`` keeps it from being
+    recomputed wherever ``body`` refers to it.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def route(text: Column | str) -> Column:
+    """``struct(reason, landing_date)`` of a decoded payload, parsing it once.
+
+    ``reason`` is null for an accepted message; ``landing_date`` is null for a
+    refused one.
+    """
+    text = _col(text)
+
+    def with_probe(probe):
+        date = probe["Transaction_Date"]
+
+        def with_landing(landing):
+            is_object = text.isNotNull() & F.ltrim(text).startswith("{") & probe.isNotNull() & probe["_corrupt"].isNull()
+            reason = (
+                F.when(text.isNull(), F.lit("bad_encoding"))
+                .when(~is_object, F.lit("bad_json"))
+                .when(date.isNull() | (date == ""), F.lit("missing_date"))
+                .when(landing.isNull(), F.lit("bad_date"))
+            )
+            return F.struct(reason.alias("reason"), F.when(reason.isNull(), landing).alias("landing_date"))
+
+        return let(F.when(text.rlike(_DATE_IS_STRING), routing_date(date)), with_landing)
+
+    return let(payload_fields(text, _DATE_PROBE), with_probe)
+
+
+def reject_reason(text: Column | str) -> Column:
     """First failing check of a decoded payload, or null when it is accepted.
 
     ``text`` is the decoded payload (null when decoding failed).

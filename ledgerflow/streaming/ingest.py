@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.functions.messages import decode_data, landing_date, reject_reason, utf8_text
+from ledgerflow.functions.messages import decode_data, let, route, utf8_text
 from ledgerflow.sources.landing import padded_partitions
 from ledgerflow.schema import LANDING_PARTITIONS
 
@@ -34,13 +34,15 @@ def classify(messages: DataFrame) -> DataFrame:
     Works on received envelopes (base64 text in ``data``) and on published
     messages (raw bytes in ``value``).
     """
-    if "value" in messages.columns:
-        text = utf8_text("value")
-    else:
-        text = decode_data("data")
-    decoded = messages.withColumn("payload", text)
-    return decoded.withColumn("reason", reject_reason("payload")).withColumn(
-        "landing_date", F.when(F.col("reason").isNull(), landing_date("payload"))
+    text = utf8_text("value") if "value" in messages.columns else decode_data("data")
+    routed = messages.withColumn(
+        "_routed", let(text, lambda t: F.struct(t.alias("payload"), route(t).alias("r")))
+    )
+    return routed.select(
+        *messages.columns,
+        F.col("_routed.payload").alias("payload"),
+        F.col("_routed.r.reason").alias("reason"),
+        F.col("_routed.r.landing_date").alias("landing_date"),
     )
 
 
