@@ -113,9 +113,7 @@ def top_products_monthly(sales: DataFrame, k: int = 10) -> DataFrame:
     per_product = sales.groupBy(
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "Product_ID"
     ).agg(F.sum("Revenue").alias("revenue"), F.count(F.lit(1)).alias("sales"))
-    ranked = top_k_per_group(
-        per_product, ["year", "month"], [F.desc("revenue"), F.asc("Product_ID")], k, ["Product_ID"]
-    )
+    ranked = top_k_per_group(per_product, ["year", "month"], [F.desc("revenue"), F.asc("Product_ID")], k)
     return ranked.select("year", "month", "rank", "Product_ID", "revenue", "sales")
 
 
@@ -146,17 +144,27 @@ SELECT *, sales / sum(sales) OVER (PARTITION BY year, month) AS share FROM (
 """)
 
 
-def city_revenue(sales: DataFrame) -> DataFrame:
+def city_spellings(cities: DataFrame) -> DataFrame:
+    """Each distinct written ``Ship_City`` with its unified spelling ``city`` (NFC, trimmed)."""
+    return cities.select("Ship_City").where(F.col("Ship_City").isNotNull()).distinct().withColumn(
+        "city", nfc_trimmed("Ship_City")
+    )
+
+
+def city_revenue(sales: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """Per shipping city, spellings unified (NFC, trimmed): sales, revenue, distinct customers.
 
     Rows are first reduced to one per (written city, customer); the Python
-    normaliser then runs once per distinct written city, and its result is
-    joined back before the final aggregation.
+    normaliser runs once per distinct written city, and its result is joined
+    back before the final aggregation. ``cities`` is any frame holding the
+    written cities (for example the raw table's ``Ship_City`` column alone,
+    so that building the spelling map scans one column); by default the
+    sales themselves.
     """
     per_written = sales.groupBy("Ship_City", "Customer_ID").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("Revenue").alias("revenue")
     )
-    spellings = per_written.select("Ship_City").distinct().withColumn("city", nfc_trimmed("Ship_City"))
+    spellings = city_spellings(cities if cities is not None else per_written)
     per_city_customer = per_written.join(spellings, "Ship_City").groupBy("city", "Customer_ID").agg(
         F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue")
     )

@@ -70,7 +70,8 @@ def payment_method_share_monthly(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.city_revenue(_sales(spark, tables_dir))
+    table = landed(spark, tables_dir)
+    return revenue.city_revenue(cleaning.sales(table), table.select("Ship_City"))
 
 
 def refunds_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

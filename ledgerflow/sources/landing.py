@@ -92,6 +92,7 @@ def compact_landing(spark: SparkSession, landing_dir: str, target_rows_per_file:
     files = per_day.select(
         *LANDING_PARTITIONS, F.greatest(F.lit(1), F.ceil(F.col("rows") / target_rows_per_file)).alias("_files")
     )
+    # One row per day folder: bounded by the days the zone covers.
     salted = frozen.join(F.broadcast(files), LANDING_PARTITIONS).withColumn(
         "_part", F.pmod(F.xxhash64("value"), F.col("_files"))
     )
