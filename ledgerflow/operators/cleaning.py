@@ -30,6 +30,15 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     return df.na.drop(how="any")
 
 
+def filter_not_null(df: DataFrame, column: str = "Transaction_Date") -> DataFrame:
+    """Rows whose ``column`` (by default the unparsed date) is not null.
+
+    After :func:`drop_incomplete_rows` this keeps every row; on its own it
+    removes only undated rows.
+    """
+    return df.where(F.col(column).isNotNull())
+
+
 def clean_rows(df: DataFrame) -> DataFrame:
     """Deduplicate, then drop incomplete rows.
 
@@ -37,7 +46,7 @@ def clean_rows(df: DataFrame) -> DataFrame:
     so filtering before or after the deduplication keeps the same rows, and
     filtering first shrinks the deduplication shuffle.
     """
-    return dedup_rows(drop_incomplete_rows(df))
+    return filter_not_null(dedup_rows(drop_incomplete_rows(df)))
 
 
 def sales(landed: DataFrame) -> DataFrame:
@@ -83,3 +92,5 @@ WHERE Transaction_ID IS NOT NULL AND Customer_ID IS NOT NULL AND Product_ID IS N
   AND Payment_Method IS NOT NULL AND Ship_City IS NOT NULL AND Transaction_Date IS NOT NULL
   AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
 """
+
+FILTER_NOT_NULL_SQL = "SELECT * FROM txn_landed WHERE Transaction_Date IS NOT NULL"

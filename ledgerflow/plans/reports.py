@@ -31,6 +31,11 @@ def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.drop_incomplete_rows(landed(spark, tables_dir))
 
 
+def filter_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records whose written date is present."""
+    return cleaning.filter_not_null(landed(spark, tables_dir))
+
+
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar columns of every landed record."""
     return curation.calendar_features(landed(spark, tables_dir))

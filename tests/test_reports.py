@@ -26,3 +26,7 @@ CASES = [
 def test_report_matches_reference_sql(spark, tables_dir, name, sql):
     df = getattr(reports, name)(spark, tables_dir)
     check_query(df, duck(tables_dir), sql)
+
+
+def test_filter_not_null(spark, tables_dir):
+    check_query(reports.filter_not_null(spark, tables_dir), duck(tables_dir), cleaning.FILTER_NOT_NULL_SQL)
