@@ -235,3 +235,8 @@ def discount_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame
     from ledgerflow.operators import models
 
     return models.discount_propensity_model(_sales(spark, tables_dir))
+
+
+def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late accepted messages arrive, per arrival month."""
+    return inbound.arrival_delay_profile(messages(spark, tables_dir))

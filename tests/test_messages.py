@@ -39,3 +39,34 @@ def test_late_arrivals(spark, tables_dir):
             want[r.seq] = (day, r.arrival_ts.date(), (r.arrival_ts.date() - day).days)
     got = {r.seq: (r.landing_date, r.arrival_date, r.days_late) for r in inbound.late_arrivals(messages(spark, tables_dir)).collect()}
     assert got == want
+
+
+def test_arrival_delay_profile(spark, tables_dir):
+    import datetime
+    import json
+    import math
+
+    rows, exp = _expected(spark, tables_dir)
+    per_month = {}
+    for r in rows:
+        text, reason, day = exp[r.seq]
+        if reason is not None:
+            continue
+        written = json.JSONDecoder().raw_decode(text.lstrip())[0]["Transaction_Date"]
+        m = __import__("re").match(r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(Z|[+-]\d{2}:?\d{2})?$", written)
+        if m and (written[10] == " " and m.group(7) is None or written[10] == "T" and m.group(7)):
+            t = datetime.datetime(*map(int, m.groups()[:6]))
+        else:
+            t = datetime.datetime(day.year, day.month, day.day)
+        delay = (r.arrival_ts - t).total_seconds() / 3600
+        per_month.setdefault((r.arrival_ts.year, r.arrival_ts.month), []).append(delay)
+    got = {(r.year, r.month): r for r in inbound.arrival_delay_profile(messages(spark, tables_dir)).collect()}
+    assert set(got) == set(per_month)
+    for key, delays in per_month.items():
+        g, vs = got[key], sorted(delays)
+        n = len(vs)
+        assert g.messages == n and math.isclose(g.max_delay_hours, vs[-1], abs_tol=1e-9)
+        assert math.isclose(g.share_over_day, sum(d > 24 for d in vs) / n)
+        for q, v in ((0.5, g.p50_delay_hours), (0.9, g.p90_delay_hours), (0.99, g.p99_delay_hours)):
+            ranks = [i + 1 for i, x in enumerate(vs) if math.isclose(x, v, abs_tol=1e-9)]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
