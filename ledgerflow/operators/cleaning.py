@@ -59,6 +59,17 @@ def sales(landed: DataFrame) -> DataFrame:
     return dedup_rows(dated).withColumn("sale_date", sale_date("Transaction_Date"))
 
 
+def sales_from_curated(curated: DataFrame) -> DataFrame:
+    """The same sales rows read from the curated table instead of the landing records.
+
+    The curated table already holds landed rows deduplicated and complete,
+    with the curated date in ``Transaction_Date``; the sales are its dated
+    rows. Reading it skips the whole-row deduplication shuffle, and filters on
+    ``year`` and ``month`` prune partitions.
+    """
+    return curated.where(F.col("Transaction_Date").isNotNull()).withColumn("sale_date", F.col("Transaction_Date"))
+
+
 # Reference SQL (DuckDB) for the sales rows that reports build on: landed rows
 # deduplicated over all columns, without nulls or NaN, with a readable sale date.
 SALES_SQL = r"""

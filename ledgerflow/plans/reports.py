@@ -16,6 +16,16 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.sales(landed(spark, tables_dir))
 
 
+def curated_sales(spark: SparkSession, curated_dir: str) -> DataFrame:
+    """Sales rows read from a curated table folder, for running any report over it.
+
+    Example: ``revenue.daily_revenue(curated_sales(spark, path))``.
+    """
+    from ledgerflow.sources.curated import read_curated
+
+    return cleaning.sales_from_curated(read_curated(spark, curated_dir))
+
+
 def curate_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated rows of the landed records."""
     return curation.curate(landed(spark, tables_dir))
