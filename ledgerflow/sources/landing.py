@@ -75,33 +75,37 @@ def write_landing_records(records: DataFrame, landing_dir: str, mode: str = "app
 
 
 def compact_landing(spark: SparkSession, landing_dir: str, target_rows_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrite every day folder of the zone into few larger files; records are unchanged.
-
-    The lines are read as text (so no value is re-encoded), checkpointed to the
-    shared checkpoint folder so the rewrite no longer reads the files it
-    replaces, and written back with dynamic partition overwrite: each day
-    folder is replaced as a whole. A day larger than ``target_rows_per_file``
-    is split over several files by a hash of the line, so a hot day is written
-    by several tasks instead of one. Returns the per-day row counts.
+    """Rewrite the day folders of a zone that hold too many files; records are unchanged.
+
+    A day needs ``ceil(rows / target_rows_per_file)`` files; only days holding
+    more than that are rewritten, so running the job again changes nothing.
+    Lines are read as text (no value is re-encoded). The rows of the days to
+    rewrite are checkpointed to the shared checkpoint folder, so the rewrite
+    no longer reads the files it replaces, and written back with dynamic
+    partition overwrite: each of those day folders is replaced as a whole,
+    the others are not touched. A large day is split over several files by a
+    hash of the line, so a hot day is written by several tasks. Returns, per
+    day, the files before, the files wanted and the rows.
     """
-    lines = spark.read.text(landing_dir).select(
-        "value", *[F.lpad(F.col(c).cast("string"), 4 if c == "year" else 2, "0").alias(c) for c in LANDING_PARTITIONS]
-    )
-    frozen = lines.checkpoint(eager=True)
-    per_day = frozen.groupBy(*LANDING_PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
-    files = per_day.select(
-        *LANDING_PARTITIONS, F.greatest(F.lit(1), F.ceil(F.col("rows") / target_rows_per_file)).alias("_files")
-    )
+    parts = [F.lpad(F.col(c).cast("string"), 4 if c == "year" else 2, "0").alias(c) for c in LANDING_PARTITIONS]
+    lines = spark.read.text(landing_dir).select("value", *parts, F.col("_metadata.file_path").alias("_file"))
+    per_day = lines.groupBy(*LANDING_PARTITIONS).agg(
+        F.countDistinct("_file").alias("files"), F.count(F.lit(1)).alias("rows")
+    ).withColumn("wanted", F.greatest(F.lit(1), F.ceil(F.col("rows") / target_rows_per_file)))
+    todo = per_day.where(F.col("files") > F.col("wanted")).select(*LANDING_PARTITIONS, "wanted")
     # One row per day folder: bounded by the days the zone covers.
-    salted = frozen.join(F.broadcast(files), LANDING_PARTITIONS).withColumn(
-        "_part", F.pmod(F.xxhash64("value"), F.col("_files"))
+    frozen = (
+        lines.join(F.broadcast(todo), LANDING_PARTITIONS)
+        .withColumn("_part", F.pmod(F.xxhash64("value"), F.col("wanted")))
+        .drop("_file", "wanted")
+        .checkpoint(eager=True)
     )
     (
-        salted.repartition(*LANDING_PARTITIONS, "_part")
+        frozen.repartition(*LANDING_PARTITIONS, "_part")
         .select("value", *LANDING_PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*LANDING_PARTITIONS)
         .text(landing_dir)
     )
-    return per_day
+    return per_day.select(*[F.col(c).cast("int").alias(c) for c in LANDING_PARTITIONS], "files", "wanted", "rows")
