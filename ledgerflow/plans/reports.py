@@ -250,3 +250,22 @@ def discount_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame
 def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late accepted messages arrive, per arrival month."""
     return inbound.arrival_delay_profile(messages(spark, tables_dir))
+
+
+# Reference SQL (DuckDB): a message decodes to its row, NaN coming back null.
+MESSAGE_ROUNDTRIP_SQL = """
+SELECT Transaction_ID AS key, Transaction_ID, Customer_ID, Product_ID, Product_Name, Category, Units_Sold,
+       CASE WHEN isnan(Revenue) THEN NULL ELSE Revenue END AS Revenue,
+       CASE WHEN isnan(Discount_Applied) THEN NULL ELSE Discount_Applied END AS Discount_Applied,
+       Payment_Method, Ship_City, Transaction_Date
+FROM txn_raw
+"""
+
+# Reference SQL (DuckDB): a CSV export reads back unchanged, empty text coming back null.
+CSV_EXPORT_ROUNDTRIP_SQL = """
+SELECT nullif(Transaction_ID, '') AS Transaction_ID, Customer_ID, nullif(Product_ID, '') AS Product_ID,
+       nullif(Product_Name, '') AS Product_Name, nullif(Category, '') AS Category, Units_Sold, Revenue,
+       Discount_Applied, nullif(Payment_Method, '') AS Payment_Method, nullif(Ship_City, '') AS Ship_City,
+       nullif(Transaction_Date, '') AS Transaction_Date
+FROM txn_raw
+"""

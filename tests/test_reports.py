@@ -30,3 +30,11 @@ def test_report_matches_reference_sql(spark, tables_dir, name, sql):
 
 def test_filter_not_null(spark, tables_dir):
     check_query(reports.filter_not_null(spark, tables_dir), duck(tables_dir), cleaning.FILTER_NOT_NULL_SQL)
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [("message_roundtrip", reports.MESSAGE_ROUNDTRIP_SQL), ("csv_export_roundtrip", reports.CSV_EXPORT_ROUNDTRIP_SQL)],
+)
+def test_round_trips(spark, tables_dir, name, sql):
+    check_query(getattr(reports, name)(spark, tables_dir), duck(tables_dir), sql, rel=0, abs_=0)
