@@ -67,29 +67,11 @@ def payload_fields(text: Column | str, schema: T.StructType) -> Column:
     return F.from_json(_col(text), schema, PAYLOAD_JSON_OPTIONS)
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as a JSON object."""
-    text = _col(text)
-    probe = payload_fields(text, _DATE_PROBE)
-    return (
-        text.isNotNull()
-        & F.ltrim(text).startswith("{")
-        & probe.isNotNull()
-        & probe["_corrupt"].isNull()
-    )
-
-
 def date_text(text: Column | str) -> Column:
     """The payload's ``Transaction_Date`` as text (any JSON type rendered as text)."""
     return payload_fields(text, _DATE_PROBE)["Transaction_Date"]
 
 
-def landing_date(text: Column | str) -> Column:
-    """Calendar date named by the payload's ``Transaction_Date`` string, else null."""
-    text = _col(text)
-    return F.when(text.rlike(_DATE_IS_STRING), routing_date(date_text(text)))
-
-
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once per row.
 
@@ -127,18 +109,8 @@ def route(text: Column | str) -> Column:
 
 
 def reject_reason(text: Column | str) -> Column:
-    """First failing check of a decoded payload, or null when it is accepted.
-
-    ``text`` is the decoded payload (null when decoding failed).
-    """
-    text = _col(text)
-    d = date_text(text)
-    return (
-        F.when(text.isNull(), F.lit("bad_encoding"))
-        .when(~is_json_object(text), F.lit("bad_json"))
-        .when(d.isNull() | (d == ""), F.lit("missing_date"))
-        .when(landing_date(text).isNull(), F.lit("bad_date"))
-    )
+    """First failing check of a decoded payload (null text: ``bad_encoding``), or null when accepted."""
+    return route(text)["reason"]
 
 
 def encode_row(columns: list[str], schema: T.StructType) -> Column:
