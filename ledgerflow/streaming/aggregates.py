@@ -1,10 +1,10 @@
 """Continuously updated aggregates over the message stream.
 
 Each aggregate is a stateful streaming query in update mode. Every
-micro-batch's updated rows are written by ``foreachBatch`` into their own
-``changes/batch_id=N`` folder (an overwrite, so a replayed batch rewrites the
-same folder), and the current result is, per key, the row of the latest batch
-that touched it (:func:`current_rows`). Nothing is dropped for lateness: these
+micro-batch's updated rows are merged by ``foreachBatch`` into a current-result
+table (see :mod:`ledgerflow.streaming.current`): per key, the row of the
+latest batch wins, so the table holds one row per key and a replayed batch
+changes nothing (:func:`current_rows` reads it). Nothing is dropped for lateness: these
 aggregates keep no watermark, so a late message updates its old day.
 
 :func:`hourly_revenue_windows` is the exception: an event-time window closed
@@ -89,16 +89,19 @@ def customer_totals(messages: DataFrame) -> DataFrame:
     )
 
 
-def run_update_query(aggregate: DataFrame, out_dir: str, available_now: bool = True,
+def run_update_query(aggregate: DataFrame, out_dir: str, keys: list[str], available_now: bool = True,
                      processing_time: str | None = None):
-    """Run an update-mode aggregate, writing each batch's changed rows under ``out_dir/changes``."""
+    """Run an update-mode aggregate, merging each batch's changed rows into ``out_dir/table`` by ``keys``."""
+    from ledgerflow.streaming.current import merge_latest
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+    spark = aggregate.sparkSession
+
+    def merge_changes(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(spark, batch.withColumn("_batch", F.lit(batch_id)), f"{out_dir}/table", keys, "_batch")
 
     writer = (
         aggregate.writeStream.outputMode("update")
-        .foreachBatch(write_changes)
+        .foreachBatch(merge_changes)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -110,12 +113,9 @@ def run_update_query(aggregate: DataFrame, out_dir: str, available_now: bool = T
     return query
 
 
-def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The latest row per key across all written batches."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current result: one row per key."""
+    return spark.read.parquet(f"{out_dir}/table").drop("bucket", "_batch")
 
 
 def hourly_revenue_windows(messages: DataFrame, lateness: str = "2 hours") -> DataFrame:

@@ -17,16 +17,26 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
-def _latest(df: DataFrame, key: str, version: str) -> DataFrame:
-    values = [c for c in df.columns if c != key]
-    best = df.groupBy(key).agg(F.max_by(F.struct(*values), version).alias("_v"))
-    return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
+def _keys(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key: str, version: str,
+def _latest(df: DataFrame, key, version: str) -> DataFrame:
+    keys = _keys(key)
+    values = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), version).alias("_v"))
+    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key, version: str,
                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``batch`` into the table: per ``key``, the row with the highest ``version`` is kept."""
-    incoming = _latest(batch, key, version).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    """Merge ``batch`` into the table: per ``key`` (a column or a list), the row with the highest ``version`` wins.
+
+    The touched bucket numbers (at most ``buckets`` small integers) are
+    collected to prune the read of the current table.
+    """
+    keys = _keys(key)
+    incoming = _latest(batch, keys, version).withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
@@ -35,8 +45,8 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key: str
         combined = current.select(*incoming.columns).unionByName(incoming)
     except AnalysisException:
         combined = incoming
-    merged = _latest(combined.drop("bucket"), key, version).withColumn(
-        "bucket", F.pmod(F.xxhash64(key), F.lit(buckets))
+    merged = _latest(combined.drop("bucket"), keys, version).withColumn(
+        "bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))
     ).checkpoint(eager=True)
     (
         merged.repartition("bucket")
