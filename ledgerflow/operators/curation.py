@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import WEEKEND_DAYS, day_of_week, is_weekend, sale_date
 from ledgerflow.functions.money import discount_amount
 from ledgerflow.operators.cleaning import clean_rows
-from ledgerflow.schema import CURATED_COLUMNS, TXN_COLUMNS
+from ledgerflow.schema import CURATED_COLUMNS
 
 
 def add_features(df: DataFrame, weekend_days=WEEKEND_DAYS) -> DataFrame:
@@ -68,8 +68,6 @@ def discount_amounts(landed: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["add_features", "curate", "calendar_features", "discount_amounts", "TXN_COLUMNS"]
-
 
 def routing_dates(landed: DataFrame) -> DataFrame:
     """Every landed row's calendar date as written, as ingest reads it to route the row."""

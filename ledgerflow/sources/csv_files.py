@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.schema import TXN_COLUMNS, TXN_SCHEMA
+from ledgerflow.schema import TXN_SCHEMA
 
 # Cell texts that mean "missing" in the exports.
 NULL_TOKENS = ("", "NA", "NULL")
@@ -89,5 +89,3 @@ def read_export(spark: SparkSession, folder: str, schema: T.StructType = TXN_SCH
         .csv(folder)
     )
 
-
-__all__ = ["read_csv_folder", "write_csv", "read_export", "NULL_TOKENS", "TXN_COLUMNS"]

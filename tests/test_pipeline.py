@@ -3,7 +3,6 @@
 import base64
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import pipeline
