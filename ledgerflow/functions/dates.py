@@ -130,3 +130,26 @@ def partition_path(d: Column | str) -> Column:
         F.lit("/month="), F.date_format(d, "MM"),
         F.lit("/day="), F.date_format(d, "dd"),
     )
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 of a timestamp_ntz as written (no time zone involved)."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    day = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    return day * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def as_instant(ts: Column | str) -> Column:
+    """A timestamp_ntz's wall-clock time as an instant, read as if it were UTC.
+
+    Streaming watermarks need instants; reading the wall clock as UTC keeps
+    windows on whole written hours whatever the session time zone.
+    """
+    return F.timestamp_seconds(epoch_seconds(ts))
+
+
+def wall_clock(instant: Column | str) -> Column:
+    """Inverse of :func:`as_instant`: the instant's UTC wall-clock time as timestamp_ntz."""
+    i = F.col(instant) if isinstance(instant, str) else instant
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(i))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import event_time
+from ledgerflow.functions.dates import as_instant, event_time, wall_clock
 from ledgerflow.functions.messages import date_text, finite_double, integer_field
 from ledgerflow.streaming.ingest import classify
 
@@ -127,13 +127,13 @@ def hourly_revenue_windows(messages: DataFrame, lateness: str = "2 hours") -> Da
     """
     acc = _accepted(messages)
     when = F.coalesce(event_time(date_text("payload")), F.col("landing_date").cast("timestamp_ntz"))
-    timed = acc.withColumn("event_ts", when.cast("timestamp")).withWatermark("event_ts", lateness)
+    timed = acc.withColumn("event_ts", as_instant(when)).withWatermark("event_ts", lateness)
     return timed.groupBy(F.window("event_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(finite_double("payload", "Revenue")), F.lit(0.0)).alias("revenue"),
     ).select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        wall_clock("w.start").alias("window_start"),
+        wall_clock("w.end").alias("window_end"),
         "messages",
         "revenue",
     )

@@ -63,3 +63,19 @@ def test_curation_keeps_spelling_variants_and_undated_rows(spark):
     undated = [r for r in out if r.Transaction_Date is None]
     assert len(undated) == 1 and undated[0].year is None and undated[0].Is_Weekend == 0 and undated[0].day == 5
     assert all(r.Discount_Amount == 1.11 for r in out)
+
+
+def test_wall_clock_round_trip_ignores_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.dates import as_instant, wall_clock
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        texts = ["2024-03-10 02:30:00", "2024-11-03 01:30:00", "1999-12-31 23:59:59"]
+        df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.to_timestamp_ntz("t").alias("t"))
+        back = df.select(wall_clock(as_instant("t")).alias("b"), F.col("t")).collect()
+        assert all(r.b == r.t for r in back)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
