@@ -128,3 +128,15 @@ def test_replay_publishes_every_row_in_key_date_order(spark, tables_dir, tmp_pat
     out_of_order = dated.withColumn("prev", F.lag("d").over(w)).where(F.col("prev") > F.col("d")).count()
     assert out_of_order == 0
     assert spark.read.text(f"{work}/prepared").count() == rows.count() + 1
+
+
+def test_stage_row_counts_reconcile(spark, tables_dir):
+    from ledgerflow.sources.tables import raw
+
+    got = {(r.stage, r.detail): r.rows for r in pipeline.stage_row_counts(spark, tables_dir).collect()}
+    n = raw(spark, tables_dir).count()
+    assert got[("raw", "")] == got[("prepared", "")] == got[("published", "")] == n
+    rejected = sum(v for (stage, _), v in got.items() if stage == "rejected")
+    assert got[("landed", "")] + rejected == n
+    assert {d for (stage, d) in got if stage == "rejected"} <= {"bad_encoding", "bad_json", "missing_date", "bad_date"}
+    assert 0 < got[("curated", "")] <= got[("landed", "")]
