@@ -127,7 +127,8 @@ def test_replay_publishes_every_row_in_key_date_order(spark, tables_dir, tmp_pat
     w = Window.partitionBy("f", "key").orderBy("pos")
     out_of_order = dated.withColumn("prev", F.lag("d").over(w)).where(F.col("prev") > F.col("d")).count()
     assert out_of_order == 0
-    assert spark.read.text(f"{work}/prepared").count() == rows.count() + 1
+    exported = spark.read.text(f"{work}/prepared")
+    assert exported.where(~F.col("value").startswith("Transaction_ID,")).count() == rows.count()
 
 
 def test_stage_row_counts_reconcile(spark, tables_dir):

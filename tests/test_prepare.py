@@ -52,7 +52,7 @@ def test_no_csv_is_an_error(spark, tmp_path):
 
 def test_prepare_sorts_and_writes_one_export(spark, tmp_path):
     out = str(tmp_path / "prepared")
-    rows = sorted(prepare_folder(spark, _folder(tmp_path), out).collect(), key=lambda r: r.position)
+    rows = sorted(prepare_folder(spark, _folder(tmp_path), out, single_file=True).collect(), key=lambda r: r.position)
     assert [r.position for r in rows] == list(range(1, 7))
     assert [r.Transaction_ID for r in rows] == ["T2", "T1", "T1", "T0", "T3", "T9"]
     assert rows[-1].Transaction_Date is None
@@ -68,3 +68,21 @@ def test_prepare_fails_on_unreadable_date_and_writes_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="unreadable Transaction_Date"):
         prepare_folder(spark, _folder(tmp_path, ["T7,1,P,N,C,1,1.0,0.0,M,X,2024-02-30"]), out)
     assert not os.path.exists(out)
+
+
+def test_parallel_export_parts_follow_position_order(spark, small_dir, tmp_path):
+    from ledgerflow.plans.prepare import prepare_export
+    from ledgerflow.sources.tables import raw
+
+    out = str(tmp_path / "parts")
+    rows = raw(spark, small_dir).where("Transaction_Date IS NOT NULL AND Transaction_Date <> ''")
+    frozen = prepare_export(spark, rows, out)
+    parts = sorted(f for f in os.listdir(out) if f.endswith(".csv"))
+    assert len(parts) > 1
+    ids = []
+    for f in parts:
+        lines = open(os.path.join(out, f), encoding="utf-8").read().splitlines()
+        assert lines[0] == HEADER
+        ids += [line.split(",")[0] for line in lines[1:]]
+    by_position = [r.Transaction_ID or "" for r in sorted(frozen.collect(), key=lambda r: r.position)]
+    assert ids == by_position
