@@ -57,39 +57,48 @@ def discount_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale date: sales, revenue (refunds included) and money discounted."""
     return revenue.daily_revenue(_sales(spark, tables_dir))
 
 
 def monthly_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and category (trimmed, lower-cased): sales, units and revenue."""
     return revenue.monthly_category_revenue(_sales(spark, tables_dir))
 
 
 def weekend_weekday_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekend (Friday and Saturday by default) against other days."""
     return revenue.weekend_weekday_revenue(_sales(spark, tables_dir))
 
 
 def day_of_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of week (1 = Sunday): sales, revenue, distinct days and revenue per day."""
     return revenue.day_of_week_profile(_sales(spark, tables_dir))
 
 
 def discount_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct discount rate: sales, revenue and money discounted."""
     return revenue.discount_band_summary(_sales(spark, tables_dir))
 
 
 def top_products_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the highest revenue in each month, ranked 1..10."""
     return revenue.top_products_monthly(_sales(spark, tables_dir))
 
 
 def payment_method_share_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and payment method (as written): sales, revenue and share of the month's sales."""
     return revenue.payment_method_share_monthly(_sales(spark, tables_dir))
 
 
 def city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shipping city, spellings unified (NFC, trimmed): sales, revenue, distinct customers."""
     table = landed(spark, tables_dir)
     return revenue.city_revenue(cleaning.sales(table), table.select("Ship_City"))
 
 
 def refunds_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: sales, refunds (negative revenue), refund total and refund rate."""
     return revenue.refunds_monthly(_sales(spark, tables_dir))
 
 
@@ -99,62 +108,77 @@ def routing_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day: rows and the defects curation removes or leaves behind."""
     return quality.data_quality_daily(landed(spark, tables_dir))
 
 
 def duplicate_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction IDs that occur with two or more distinct rows."""
     return quality.duplicate_id_conflicts(landed(spark, tables_dir))
 
 
 def discount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose discount rate is negative (``negative``), exactly 1 (``full``) or above 1 (``above_one``)."""
     return quality.discount_anomalies(raw(spark, tables_dir))
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred customers with the highest total revenue, ranked 1..100 (ties by Customer_ID)."""
     return customers.top_customers(_sales(spark, tables_dir))
 
 
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
     return customers.customer_rfm(_sales(spark, tables_dir))
 
 
 def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers active in each later month."""
     return customers.monthly_cohort_retention(_sales(spark, tables_dir))
 
 
 def new_vs_returning_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: new and returning customers and their revenue."""
     return customers.new_vs_returning_monthly(_sales(spark, tables_dir))
 
 
 def customer_interpurchase_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean days between purchase days, for customers buying on two or more days."""
     return customers.customer_interpurchase_gap(_sales(spark, tables_dir))
 
 
 def repeat_purchase_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: customers, those buying in it on two or more days, and their share."""
     return customers.repeat_purchase_rate_by_category(_sales(spark, tables_dir))
 
 
 def category_affinity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers buying in both categories of every pair, and the pair's lift."""
     return customers.category_affinity_pairs(_sales(spark, tables_dir))
 
 
 def running_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per sale date and the running total since the first sale date."""
     return timeseries.running_daily_revenue(_sales(spark, tables_dir))
 
 
 def revenue_7day_moving_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per sale date and its trailing seven-calendar-day average (missing days count as 0)."""
     return timeseries.revenue_7day_moving_avg(_sales(spark, tables_dir))
 
 
 def revenue_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale days whose revenue lies three or more standard deviations from the previous four weeks."""
     return timeseries.revenue_anomaly_days(_sales(spark, tables_dir))
 
 
 def category_mom_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and month: revenue, the previous calendar month's revenue and the growth."""
     return timeseries.category_mom_growth(_sales(spark, tables_dir))
 
 
 def exp_smoothing_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exponentially smoothed daily revenue over every calendar day of the sales period."""
     return timeseries.exp_smoothing_daily_revenue(_sales(spark, tables_dir))
 
 
@@ -169,22 +193,27 @@ def sort_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and revenue by hour of day, from deduplicated raw rows written with a time."""
     return events.hourly_sales_profile(raw(spark, tables_dir))
 
 
 def purchase_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's timed purchases grouped into sessions split by gaps over thirty minutes."""
     return events.purchase_sessions(raw(spark, tables_dir))
 
 
 def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``seq`` and the payload text; null when ``data`` is not padded base64 or not UTF-8."""
     return inbound.decode_payloads(messages(spark, tables_dir))
 
 
 def landing_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted messages per landing day (resends counted each time) and the day's folder path."""
     return inbound.landing_day_counts(messages(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted messages that arrived on a later calendar day than the day they land in."""
     return inbound.late_arrivals(messages(spark, tables_dir))
 
 
@@ -214,34 +243,41 @@ def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale date: exact sales and an HLL estimate of distinct customers."""
     return sketches.approx_daily_distinct_customers(_sales(spark, tables_dir))
 
 
 def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: sales and approximate 50th, 90th and 99th percentile of revenue."""
     return sketches.approx_revenue_quantiles(_sales(spark, tables_dir))
 
 
 def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least one percent of all sales rows, with their share."""
     return sketches.heavy_hitter_products(_sales(spark, tables_dir))
 
 
 def stratified_sample_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A one percent sample of sales, each row kept independently (so independently per month)."""
     return sketches.stratified_sample_monthly(_sales(spark, tables_dir))
 
 
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers clustered into four segments by recency, frequency and spend (k-means)."""
     from ledgerflow.operators import models
 
     return models.customer_segments_kmeans(_sales(spark, tables_dir))
 
 
 def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue forecast for the thirty days after the last sale date."""
     from ledgerflow.operators import models
 
     return models.daily_revenue_forecast(_sales(spark, tables_dir))
 
 
 def discount_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic regression predicting whether a sale carries a discount."""
     from ledgerflow.operators import models
 
     return models.discount_propensity_model(_sales(spark, tables_dir))
