@@ -128,8 +128,10 @@ def encode_row(columns: list[str], schema: T.StructType) -> Column:
 def finite_double(text: Column | str, field: str) -> Column:
     """A payload field as a double when it is a finite JSON number; null otherwise."""
     schema = T.StructType([T.StructField(field, T.DoubleType()), T.StructField("_corrupt", T.StringType())])
-    v = payload_fields(text, schema)[field]
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return let(
+        payload_fields(text, schema)[field],
+        lambda v: F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v),
+    )
 
 
 def integer_field(text: Column | str, field: str) -> Column:
