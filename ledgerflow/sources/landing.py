@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.schema import LANDING_PARTITIONS, TXN_SCHEMA
+from ledgerflow.workspace import shared_root
 
 
 def padded_partitions(d) -> list:
@@ -87,6 +88,7 @@ def compact_landing(spark: SparkSession, landing_dir: str, target_rows_per_file:
     hash of the line, so a hot day is written by several tasks. Returns, per
     day, the files before, the files wanted and the rows.
     """
+    shared_root(spark)
     parts = [F.lpad(F.col(c).cast("string"), 4 if c == "year" else 2, "0").alias(c) for c in LANDING_PARTITIONS]
     lines = spark.read.text(landing_dir).select("value", *parts, F.col("_metadata.file_path").alias("_file"))
     per_day = lines.groupBy(*LANDING_PARTITIONS).agg(

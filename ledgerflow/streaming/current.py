@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.workspace import shared_root
+
 DEFAULT_BUCKETS = 64
 
 
@@ -35,6 +37,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key, ver
     The touched bucket numbers (at most ``buckets`` small integers) are
     collected to prune the read of the current table.
     """
+    shared_root(spark)
     keys = _keys(key)
     incoming = _latest(batch, keys, version).withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
