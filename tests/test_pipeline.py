@@ -141,3 +141,15 @@ def test_stage_row_counts_reconcile(spark, tables_dir):
     assert got[("landed", "")] + rejected == n
     assert {d for (stage, d) in got if stage == "rejected"} <= {"bad_encoding", "bad_json", "missing_date", "bad_date"}
     assert 0 < got[("curated", "")] <= got[("landed", "")]
+
+
+def test_split_landing_days_keep_the_same_rows(spark, small_dir, tmp_path):
+    from ledgerflow.sources.tables import raw
+
+    one = pipeline.run_pipeline(spark, raw(spark, small_dir), str(tmp_path / "one"))
+    split = pipeline.run_pipeline(spark, raw(spark, small_dir), str(tmp_path / "split"), files_per_day=3)
+    assert one.exceptAll(split).count() == 0 and split.exceptAll(one).count() == 0
+    files = spark.read.text(str(tmp_path / "split" / "landing")).select(
+        "year", "month", "day", F.col("_metadata.file_name").alias("f")
+    ).groupBy("year", "month", "day").agg(F.countDistinct("f").alias("n"))
+    assert files.agg(F.max("n")).first()[0] <= 3
