@@ -112,6 +112,11 @@ def data_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.data_quality_daily(landed(spark, tables_dir))
 
 
+def curation_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day, how many rows survive each curation step."""
+    return quality.curation_funnel_daily(landed(spark, tables_dir))
+
+
 def duplicate_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction IDs that occur with two or more distinct rows."""
     return quality.duplicate_id_conflicts(landed(spark, tables_dir))
