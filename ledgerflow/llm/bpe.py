@@ -31,7 +31,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 UNSETTLED = re.compile("[^\x00-՗ -⁯]")
 UNEVEN_SPACE = re.compile(r" (?:\s|$)|^\s")
 # Encoded words that a Python worker remembers at most.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 NEVER = np.iinfo(np.int32).max
 
 
