@@ -44,3 +44,15 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
                 yield from function(batch)
 
     return df.mapInArrow(run, schema)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, folds: int = 5) -> DataFrame:
+    """``text, label`` of at most ``rows`` labelled documents outside fold 0, drawn by a hash of their ids.
+
+    The drawn labels are a table of bounded size, so they are sent to every
+    task and no text is moved but those drawn.
+    """
+    drawn = labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
+    drawn = drawn.where(F.col("label").isin(0, 1) & (fold(F.col("labelled_id"), folds) != 0))
+    drawn = drawn.orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(rows)
+    return docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["labelled_id"]).select(docs["text"], "label")

@@ -17,8 +17,8 @@ SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUES = _rng.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE_VALUES = _rng.integers(1, 1 << 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -83,7 +83,7 @@ def read_words(texts: pa.Array) -> Words:
     size = np.diff(np.append(at, len(kept)))
     powers = np.cumprod(np.full(max(int(size.max()), 2), _BASE)) if len(size) else None
     place = np.arange(len(kept)) - np.repeat(at, size)
-    values = _BYTE_VALUES[_LOWER[data[kept]]] * powers[place]
+    values = _BYTE_VALUES[LOWER[data[kept]]] * powers[place]
     hashes = mix(np.add.reduceat(values, at) + size.astype(np.uint64))
     return Words(hashes, np.searchsorted(begin, text_at), begin, begin + size, data, text_at)
 
