@@ -25,9 +25,11 @@ SAMPLE_DOCS = 5000
 CHAIN_WORDS = 64
 WEIGHTS = 1 << 22
 PREFIXES = (4, 5)
-# A feature marks toxic words when it is in so many toxic documents and these are such a share of those that hold it.
-MIN_TOXIC_DOCS = 4
+# A feature marks toxic words when toxic documents are such a share of those that hold it, and it follows so many
+# different words there that the chance of any feature getting there by luck is under LUCK. Counting the words before
+# it, not documents, keeps copies of one text from adding up.
 MIN_TOXIC_SHARE = 0.9
+LUCK = 0.05
 MIN_SCORE = 0.5
 TRAINING_STEPS = 60
 TRAINING_CHAINS = 6000
@@ -41,10 +43,10 @@ class Model(NamedTuple):
 
 
 def features(words: Words) -> np.ndarray:
-    """For each word the slots of its hash and of its first letters."""
+    """For each word the slots of its hash and of its first letters, and slot 0, which all words share."""
     if not len(words.begin):
-        return np.zeros((0, 1 + len(PREFIXES)), np.int64)
-    slots, prefix = [words.hashes], np.zeros(len(words.begin), np.uint64)
+        return np.zeros((0, 2 + len(PREFIXES)), np.int64)
+    slots, prefix = [np.zeros(len(words.begin), np.uint64), words.hashes], np.zeros(len(words.begin), np.uint64)
     for k in range(max(PREFIXES)):
         at = words.begin + k
         letter = np.where(at < words.end, LOWER[words.data[np.minimum(at, len(words.data) - 1)]], 0)
@@ -84,7 +86,7 @@ def train(slots: np.ndarray, toxic: np.ndarray, real: np.ndarray) -> Model:
     """
     used, local = np.unique(slots, return_inverse=True)
     local = local.reshape(slots.shape)
-    weights, moves = np.full(len(used), -1.0), np.zeros((2, 2))
+    weights, moves = np.zeros(len(used)), np.zeros((2, 2))
     pace, pace_moves = np.full(len(used), 1e-3), np.full((2, 2), 1e-3)
     joined = real[:, 1:] & real[:, :-1]
     seen = np.array([[((toxic[:, :-1] == a) & (toxic[:, 1:] == b) & joined).sum() for b in (0, 1)] for a in (0, 1)])
@@ -102,18 +104,25 @@ def train(slots: np.ndarray, toxic: np.ndarray, real: np.ndarray) -> Model:
         pace_moves += slope_moves**2
         weights += 0.5 * slope / np.sqrt(pace)
         moves += 0.1 * slope_moves / np.sqrt(pace_moves)
-    out = np.full(WEIGHTS, -1.0, np.float32)
+    out = np.zeros(WEIGHTS, np.float32)
     out[used] = weights
     return Model(out, moves)
 
 
-def label_words(slots: np.ndarray, doc: np.ndarray, toxic_doc: np.ndarray) -> np.ndarray:
-    """Which words count as toxic: those in toxic documents with a feature that hardly occurs elsewhere."""
-    pairs = np.unique(np.repeat(doc, slots.shape[1]) * WEIGHTS + slots.ravel())
-    slot = pairs % WEIGHTS
-    inside = np.bincount(slot, toxic_doc[pairs // WEIGHTS], WEIGHTS)
-    telling = (inside >= MIN_TOXIC_DOCS) & (inside >= MIN_TOXIC_SHARE * np.bincount(slot, minlength=WEIGHTS))
-    return telling[slots].any(axis=1) & toxic_doc[doc].astype(bool)
+def label_words(slots: np.ndarray, before: np.ndarray, doc: np.ndarray, toxic_doc: np.ndarray) -> np.ndarray:
+    """Which words count as toxic: those in toxic documents with a feature that hardly occurs elsewhere.
+
+    ``before`` is the hash of the word before each word.
+    """
+    slot, where = np.divmod(np.unique(slots.ravel() * len(toxic_doc) + np.repeat(doc, slots.shape[1])), len(toxic_doc))
+    inside, everywhere = np.bincount(slot, toxic_doc[where], WEIGHTS), np.bincount(slot, minlength=WEIGHTS)
+    hot = toxic_doc[doc] == 1
+    follows = (slots[hot] << 41) | (before[hot] >> np.uint64(23)).astype(np.int64)[:, None]
+    places = np.bincount(np.unique(follows) >> 41, minlength=WEIGHTS)
+    usual = np.clip(toxic_doc.mean(), 0.01, 0.9)
+    enough = np.log(max((everywhere > 2).sum(), 1) / LUCK) / -np.log(usual)
+    telling = (places >= enough) & (inside >= MIN_TOXIC_SHARE * everywhere)
+    return telling[slots].any(axis=1) & hot
 
 
 def fit(sample: DataFrame) -> Model:
@@ -121,15 +130,16 @@ def fit(sample: DataFrame) -> Model:
     found = sample.select("text", F.col("label").cast("int").alias("label")).toArrow()
     if not found.num_rows:
         raise ValueError("there are no labelled documents to learn from")
-    slots, firsts = [], [np.zeros(1, np.int64)]
+    slots, hashes, firsts = [], [np.zeros(1, np.uint64)], [np.zeros(1, np.int64)]
     for batch in found.combine_chunks().to_batches():
         for part in slices(batch, "text"):
             words = read_words(part.column("text"))
             slots.append(features(words))
+            hashes.append(words.hashes)
             firsts.append(firsts[-1][-1] + words.first[1:])
     slots, first = np.concatenate(slots), np.concatenate(firsts)
     doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    toxic = label_words(slots, doc, found.column("label").to_numpy())
+    toxic = label_words(slots, np.concatenate(hashes)[:-1], doc, found.column("label").to_numpy())
     row, place = chains(first)
     rows = int(row.max()) + 1 if len(row) else 0
     hot = np.zeros(rows, bool)
