@@ -122,7 +122,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Drop documents whose score is under ``MIN_SCORE``; all columns of the others pass through."""
-    scores = score_quality(docs, labelled_sample(docs, labels, "quality", SAMPLE_DOCS))
+def drop_low_quality(docs: DataFrame, labels: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Drop documents whose score is under ``MIN_SCORE``; all columns of the others pass through.
+
+    ``labelled`` holds the texts that ``labels`` refers to.
+    """
+    scores = score_quality(docs, labelled_sample(labelled, labels, "quality", SAMPLE_DOCS))
     return drop_ids(docs, scores.where(F.col("score") < MIN_SCORE).select("doc_id"))
