@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -31,7 +31,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 UNSETTLED = re.compile("[^\x00-՗ -⁯]")
 UNEVEN_SPACE = re.compile(r" (?:\s|$)|^\s")
 # Encoded words that a Python worker remembers at most.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 NEVER = np.iinfo(np.int32).max
 
 
@@ -62,10 +62,6 @@ class Vocabulary:
             self.texts[i] = token
         for token, i in self.added.items():
             self.texts[i] = token.encode()
-        self.finder = ahocorasick.Automaton()
-        for token, i in self.ids.items():
-            self.finder.add_word(token.decode("latin-1"), i)
-        self.finder.make_automaton()
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         pairs = np.array([(own[a], own[b], own[a + b]) for a, b in merges], np.int64).reshape(-1, 3)
         self.left, self.right = np.full(self.size, -1), np.full(self.size, -1)
@@ -80,6 +76,15 @@ class Vocabulary:
         self.stable = self._stable(self.made)
         self.remembered: dict[str, bytes] = {}
 
+    @cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        """Finds vocabulary entries in a text."""
+        finder = ahocorasick.Automaton()
+        for token, i in self.ids.items():
+            finder.add_word(token.decode("latin-1"), i)
+        finder.make_automaton()
+        return finder
+
     def _pair_rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = a * self.size + b
         at = np.minimum(np.searchsorted(self.merge_keys, keys), len(self.merge_keys) - 1)
