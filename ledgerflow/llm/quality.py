@@ -20,7 +20,7 @@ from ledgerflow.llm.words import Words, mix, read_words, slices
 TERMS = 2048
 DIMENSIONS = 48
 # Labelled documents that span the latent space and vote, at most.
-SAMPLE_DOCS = 4000
+SAMPLE_DOCS = 3000
 NEIGHBOURS = 15
 MIN_SCORE = 0.3
 

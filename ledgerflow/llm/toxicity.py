@@ -21,7 +21,7 @@ from ledgerflow.llm.tables import fold, labelled_sample, map_batches, read_table
 from ledgerflow.llm.words import LOWER, Words, mix, read_words, slices
 
 # Labelled documents to learn from, at most.
-SAMPLE_DOCS = 5000
+SAMPLE_DOCS = 3000
 CHAIN_WORDS = 64
 WEIGHTS = 1 << 22
 PREFIXES = (4, 5)
