@@ -21,20 +21,20 @@ from pyspark.sql import functions as F
 
 # The five accepted spellings of an event time; offsets are ignored, the time
 # is taken as written.
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-ISO_T_OFFSET = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:Z|[+-]\d{2}:?\d{2})$"
-US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
+ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+ISO_T_OFFSET = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:Z|[+-]\d{2}:?\d{2})\z"
+US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})\z"
 
 # Routing accepts an ISO date with any time and optional offset after it.
 ROUTING_ISO = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
 # The curated date: yyyy-[m]m-[d]d alone or followed by a space or 'T' and anything.
-SALE_DATE_PREFIX = r"(?s)^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*)?$"
+SALE_DATE_PREFIX = r"(?s)^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*)?\z"
 
 # Day_of_Week values flagged as weekend: 6 and 7, Friday and Saturday, with
 # Sunday numbered 1.

@@ -33,12 +33,8 @@ PAYLOAD_JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
 }
 
-_DATE_PROBE = T.StructType(
-    [T.StructField("Transaction_Date", T.StringType()), T.StructField("_corrupt", T.StringType())]
-)
-
-# The date field holds a JSON string (not a number, NaN or object).
-_DATE_IS_STRING = r'"Transaction_Date"\s*:\s*"'
+_DATE_PROBE = T.ArrayType(T.StructType([T.StructField("Transaction_Date", T.StringType())]))
+_DATE_NUMBER_PROBE = T.ArrayType(T.StructType([T.StructField("Transaction_Date", T.LongType())]))
 
 
 def _col(c):
@@ -48,7 +44,7 @@ def _col(c):
 def strict_base64(data: Column | str) -> Column:
     """Bytes of standard padded base64 text; null for any other text."""
     data = _col(data)
-    well_formed = (F.length(data) % 4 == 0) & data.rlike(r"^[A-Za-z0-9+/]*={0,2}$")
+    well_formed = (F.length(data) % 4 == 0) & data.rlike(r"^[A-Za-z0-9+/]*={0,2}\z")
     return F.when(well_formed, F.try_to_binary(data, F.lit("base64")))
 
 
@@ -62,14 +58,23 @@ def decode_data(data: Column | str) -> Column:
     return utf8_text(strict_base64(data))
 
 
-def payload_fields(text: Column | str, schema: T.StructType) -> Column:
+def payload_fields(text: Column | str, schema: T.DataType) -> Column:
     """Parse the payload text with ``schema`` (NaN tokens allowed, single quotes not)."""
     return F.from_json(_col(text), schema, PAYLOAD_JSON_OPTIONS)
 
 
+def _as_list(text: Column) -> Column:
+    """The text between brackets: a list of one object exactly when the text is one JSON object.
+
+    Spark's reader stops at the end of an object; inside a list it also sees
+    what follows.
+    """
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
 def date_text(text: Column | str) -> Column:
     """The payload's ``Transaction_Date`` as text (any JSON type rendered as text)."""
-    return payload_fields(text, _DATE_PROBE)["Transaction_Date"]
+    return F.get(payload_fields(_as_list(_col(text)), _DATE_PROBE), F.lit(0))["Transaction_Date"]
 
 
 def let(value: Column, body) -> Column:
@@ -90,11 +95,15 @@ def route(text: Column | str) -> Column:
     """
     text = _col(text)
 
-    def with_probe(probe):
+    # A JSON number is no written date, though its digits may look like one.
+    number = F.get(payload_fields(_as_list(text), _DATE_NUMBER_PROBE), F.lit(0))["Transaction_Date"]
+
+    def with_probe(found):
+        probe = F.get(found, F.lit(0))
         date = probe["Transaction_Date"]
 
         def with_landing(landing):
-            is_object = text.isNotNull() & F.ltrim(text).startswith("{") & probe.isNotNull() & probe["_corrupt"].isNull()
+            is_object = F.coalesce((F.size(found) == 1) & probe.isNotNull(), F.lit(False))
             reason = (
                 F.when(text.isNull(), F.lit("bad_encoding"))
                 .when(~is_object, F.lit("bad_json"))
@@ -103,9 +112,10 @@ def route(text: Column | str) -> Column:
             )
             return F.struct(reason.alias("reason"), F.when(reason.isNull(), landing).alias("landing_date"))
 
-        return let(F.when(text.rlike(_DATE_IS_STRING), routing_date(date)), with_landing)
+        written = F.when(~date.rlike(r"^\d+\z") | number.isNull(), routing_date(date))
+        return let(written, with_landing)
 
-    return let(payload_fields(text, _DATE_PROBE), with_probe)
+    return let(payload_fields(_as_list(text), _DATE_PROBE), with_probe)
 
 
 def reject_reason(text: Column | str) -> Column:

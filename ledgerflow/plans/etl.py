@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.curation import curate
-from ledgerflow.sources.curated import read_curated, read_month, write_curated
+from ledgerflow.sources.curated import partition_sizes, read_curated, read_month, write_curated
 from ledgerflow.sources.landing import register_landing_table
+from ledgerflow.sources.tables import landed
+from ledgerflow.workspace import new_folder
 
 
 def rebuild_curated(spark: SparkSession, landing_dir: str, curated_dir: str, table: str) -> DataFrame:
@@ -15,8 +17,8 @@ def rebuild_curated(spark: SparkSession, landing_dir: str, curated_dir: str, tab
     Anything the curated table held before is replaced. Returns the table as
     read back.
     """
-    landed = register_landing_table(spark, landing_dir, table)
-    write_curated(curate(landed), curated_dir, overwrite="static")
+    records = register_landing_table(spark, landing_dir, table)
+    write_curated(curate(records), curated_dir, overwrite="static")
     return read_curated(spark, curated_dir)
 
 
@@ -26,6 +28,13 @@ def refresh_months(spark: SparkSession, landed: DataFrame, curated_dir: str) ->
     return read_curated(spark, curated_dir)
 
 
+def curated_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the curated table from the landed records in a fresh folder and measure its partitions."""
+    folder = new_folder(spark, "curated")
+    write_curated_full(spark, landed(spark, tables_dir), folder)
+    return partition_sizes(spark, folder)
+
+
 def month_sales(spark: SparkSession, curated_dir: str, year: int, month: int) -> DataFrame:
     """The sales of one month, read from that month's partition only."""
     return read_month(spark, curated_dir, year, month).select(

@@ -137,6 +137,11 @@ def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_rfm(_sales(spark, tables_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue expected from each customer over the next year."""
+    return customers.customer_lifetime_value(_sales(spark, tables_dir))
+
+
 def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each first-purchase month's customers active in each later month."""
     return customers.monthly_cohort_retention(_sales(spark, tables_dir))

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.sources.curated import CURATED_SCHEMA
+from ledgerflow.sources.landing import drop_external_table
 
 # A monthly summary over the curated table; the year filter prunes partitions.
 MONTHLY_SUMMARY_SQL = """
@@ -23,7 +24,7 @@ def register_curated_table(spark: SparkSession, curated_dir: str, table: str) ->
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", table):
         raise ValueError(f"table name must be letters, digits and underscores: {table!r}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURATED_SCHEMA.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    drop_external_table(spark, table)
     spark.sql(
         f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (year, month) LOCATION '{curated_dir}'"
     )

@@ -56,6 +56,12 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
 
 
+def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Rows and data files of each year and month partition, to size writers and spot months of small files."""
+    files = spark.read.schema(CURATED_SCHEMA).parquet(path).groupBy("year", "month", "_metadata.file_path").agg(F.count(F.lit(1)).alias("rows"))
+    return files.groupBy("year", "month").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
+
+
 def read_month(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
     """One month of the curated table; the partition filter prunes every other month's folder."""
     return read_curated(spark, path).where((F.col("year") == year) & (F.col("month") == month))

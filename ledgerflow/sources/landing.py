@@ -39,6 +39,17 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def drop_external_table(spark: SparkSession, table: str) -> None:
+    """Unregister an external table so that its name can point elsewhere; its files stay.
+
+    A managed table of that name holds data of its own and is never dropped.
+    """
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table; choose another name")
+        spark.sql(f"DROP TABLE {table}")
+
+
 def register_landing_table(spark: SparkSession, landing_dir: str, table: str, schema=TXN_SCHEMA) -> DataFrame:
     """Register the landing folder as an external JSON table, discover its partitions, return the table.
 
@@ -48,7 +59,7 @@ def register_landing_table(spark: SparkSession, landing_dir: str, table: str, sc
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", table):
         raise ValueError(f"table name must be letters, digits and underscores: {table!r}")
     parts = ", ".join(f"`{c}` int" for c in LANDING_PARTITIONS)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    drop_external_table(spark, table)
     spark.sql(
         f"CREATE TABLE {table} ({_ddl(schema)}, {parts}) USING json "
         f"OPTIONS (allowNonNumericNumbers 'true') "
@@ -63,23 +74,10 @@ def register_landing_table(spark: SparkSession, landing_dir: str, table: str, sc
     return spark.table(table).select(*cols)
 
 
-def write_landing_records(records: DataFrame, landing_dir: str, mode: str = "append") -> None:
-    """Batch-write typed records as JSON lines under zero-padded day folders.
-
-    ``records`` carries integer ``year``, ``month``, ``day``; rows are
-    clustered by day before writing so that each task writes whole days.
-    """
-    day = F.make_date("year", "month", "day")
-    body = [c for c in records.columns if c not in LANDING_PARTITIONS]
-    out = records.select(*body, *padded_partitions(day))
-    out.repartition(*LANDING_PARTITIONS).write.mode(mode).partitionBy(*LANDING_PARTITIONS).json(landing_dir)
-
-
 def compact_landing(spark: SparkSession, landing_dir: str, target_rows_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrite the day folders of a zone that hold too many files; records are unchanged.
+    """Rewrite every day folder of a zone into few files; records are unchanged.
 
-    A day needs ``ceil(rows / target_rows_per_file)`` files; only days holding
-    more than that are rewritten, so running the job again changes nothing.
+    A day gets about ``ceil(rows / target_rows_per_file)`` files.
     Lines are read as text (no value is re-encoded). The rows of the days to
     rewrite are checkpointed to the shared checkpoint folder, so the rewrite
     no longer reads the files it replaces, and written back with dynamic
@@ -94,7 +92,8 @@ def compact_landing(spark: SparkSession, landing_dir: str, target_rows_per_file:
     per_day = lines.groupBy(*LANDING_PARTITIONS).agg(
         F.countDistinct("_file").alias("files"), F.count(F.lit(1)).alias("rows")
     ).withColumn("wanted", F.greatest(F.lit(1), F.ceil(F.col("rows") / target_rows_per_file)))
-    todo = per_day.where(F.col("files") > F.col("wanted")).select(*LANDING_PARTITIONS, "wanted")
+    per_day = per_day.checkpoint()  # the files it counts are about to go
+    todo = per_day.select(*LANDING_PARTITIONS, "wanted")
     # One row per day folder: bounded by the days the zone covers.
     frozen = (
         lines.join(F.broadcast(todo), LANDING_PARTITIONS)

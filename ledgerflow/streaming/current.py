@@ -3,7 +3,8 @@
 The table is Parquet, hash-bucketed by key into ``bucket=N`` folders. Merging
 a batch rewrites only the buckets the batch touches: their current rows and
 the batch's rows are combined, the row with the highest version wins per key,
-and the result replaces those bucket folders (dynamic partition overwrite).
+and the result replaces those bucket folders (dynamic partition overwrite). The
+number of buckets is part of the folder names, so later merges keep it.
 The merged rows are checkpointed first, so the rewrite never reads the files
 it replaces. Merging is idempotent, so a replayed micro-batch changes nothing.
 """
@@ -39,29 +40,42 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key, ver
     """
     shared_root(spark)
     keys = _keys(key)
+    current = _table(spark, table_dir)
+    stored = current.select("buckets").first() if current is not None else None
+    buckets = stored.buckets if stored else buckets
     incoming = _latest(batch, keys, version).withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
-    try:
-        current = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
-        combined = current.select(*incoming.columns).unionByName(incoming)
-    except AnalysisException:
-        combined = incoming
-    merged = _latest(combined.drop("bucket"), keys, version).withColumn(
+    combined = incoming
+    if current is not None:
+        kept = current.where(F.col("bucket").isin(touched)).drop("buckets")
+        combined = kept.unionByName(incoming, allowMissingColumns=True)
+    merged = _latest(combined.drop("bucket"), keys, version).withColumn("buckets", F.lit(buckets)).withColumn(
         "bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))
     ).checkpoint(eager=True)
     (
         merged.repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy("buckets", "bucket")
         .parquet(table_dir)
     )
 
 
+def _table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The stored table with the columns of all its files; None only where there is no such path yet."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).drop("bucket")
+    """Every current record; columns that only some batches had are null elsewhere."""
+    return spark.read.option("mergeSchema", "true").parquet(table_dir).drop("buckets", "bucket")
 
 
 def run_merge_query(spark: SparkSession, updates: DataFrame, table_dir: str, key: str, version: str,

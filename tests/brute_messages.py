@@ -6,9 +6,9 @@ import datetime
 import json
 import re
 
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$")
-US = re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{4})$")
-COMPACT = re.compile(r"^(\d{4})(\d{2})(\d{2})$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\Z")
+US = re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{4})\Z")
+COMPACT = re.compile(r"^(\d{4})(\d{2})(\d{2})\Z")
 
 
 def decode(data):
@@ -39,7 +39,7 @@ def classify(data):
     if text is None:
         return None, "bad_encoding", None
     try:
-        obj, _ = json.JSONDecoder().raw_decode(text.lstrip())
+        obj = json.loads(text)
     except ValueError:
         return text, "bad_json", None
     if not isinstance(obj, dict):
