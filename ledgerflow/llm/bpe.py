@@ -57,11 +57,6 @@ class Vocabulary:
         own = {token: i for token, i in model["vocab"].items() if token not in self.added}
         self.ids = {bytes(letters[c] for c in token): i for token, i in own.items()}
         self.size = max([*own.values(), *self.added.values()]) + 1
-        self.texts = [b""] * self.size
-        for token, i in self.ids.items():
-            self.texts[i] = token
-        for token, i in self.added.items():
-            self.texts[i] = token.encode()
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         pairs = np.array([(own[a], own[b], own[a + b]) for a, b in merges], np.int64).reshape(-1, 3)
         self.left, self.right = np.full(self.size, -1), np.full(self.size, -1)
@@ -207,9 +202,18 @@ class Vocabulary:
         self._learn(list(new))
         return [b"".join(map(self.remembered.__getitem__, chunks)) for chunks in cut]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids; broken UTF-8 gives replacement characters."""
-        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+@lru_cache(maxsize=2)
+def token_texts(spec: str) -> dict[int, bytes]:
+    """The bytes of each token of a vocabulary file's text."""
+    parts, letters = json.loads(spec), byte_letters()
+    added = {t["id"]: t["content"].encode() for t in parts.get("added_tokens") or []}
+    return {i: bytes(map(letters.__getitem__, token)) for token, i in parts["model"]["vocab"].items() if i not in added} | added
+
+
+def decode(ids: np.ndarray, texts: dict[int, bytes]) -> str:
+    """The text of token ids; broken UTF-8 gives replacement characters."""
+    return b"".join(map(texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -232,29 +236,30 @@ def encode_texts(docs: DataFrame, spec, doc_id: str = "doc_id", text: str = "tex
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
-    def encode(batch: pa.RecordBatch):
+    def encode(batches):
         known = vocabulary(spec.value)
-        for part in slices(batch, "text"):
+        for part in (part for batch in batches if batch.num_rows for part in slices(batch, "text")):
             encoded = known.encode(part.column("text").fill_null("").to_pylist())
             ends = np.cumsum([0, *map(len, encoded)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+        known.remembered.clear()  # the worker lives on for other stages, which need the memory
 
-    return map_batches(rows, encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, spec, ids: str = "ids", text: str = "text") -> DataFrame:
     """Add ``text``, decoded from ``ids``, to every row; null ids give an empty text."""
 
-    def decode(batch: pa.RecordBatch):
-        known = vocabulary(spec.value)
+    def run(batch: pa.RecordBatch):
+        known = token_texts(spec.value)
         column = batch.column(ids)
         values, ends = column.values.to_numpy(), column.offsets.to_numpy()
-        texts = [known.decode(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+        texts = [decode(values[a:b], known) for a, b in zip(ends, ends[1:], strict=False)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return map_batches(encoded, decode, f"{fields}, `{text}` string")
+    return map_batches(encoded, run, f"{fields}, `{text}` string")
 
 
 def token_digests(spark: SparkSession, tables_dir: str, vocabulary_file: str | None = None) -> DataFrame:
