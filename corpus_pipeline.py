@@ -36,8 +36,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and the text they decode to."""
-    spec = bpe.read_spec(spark)
-    return bpe.decode_ids(bpe.encode_texts(docs, spec), spec)
+    return bpe.encode_texts(docs, bpe.read_spec(spark), decoded="text")
 
 
 STAGES = [

@@ -229,10 +229,18 @@ def read_spec(spark: SparkSession, vocabulary_file: str | None = None):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode_texts(docs: DataFrame, spec, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _id_lists(encoded: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, encoded)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+
+
+def encode_texts(docs: DataFrame, spec, doc_id: str = "doc_id", text: str = "text", decoded: str | None = None) -> DataFrame:
     """``doc_id`` and ``ids`` (array of token ids) per document; added tokens' strings in a text give their ids.
 
     A null or empty text gives an empty array; repeated rows are encoded each.
+    With ``decoded``, a column of that name holds the text that the ids decode
+    to; the same Python worker then does both, which halves the workers and
+    vocabularies that an executor holds.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
@@ -240,12 +248,17 @@ def encode_texts(docs: DataFrame, spec, doc_id: str = "doc_id", text: str = "tex
         known = vocabulary(spec.value)
         for part in (part for batch in batches if batch.num_rows for part in slices(batch, "text")):
             encoded = known.encode(part.column("text").fill_null("").to_pylist())
-            ends = np.cumsum([0, *map(len, encoded)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
-        known.remembered.clear()  # the worker lives on for other stages, which need the memory
+            columns = {"doc_id": part.column("doc_id"), "ids": _id_lists(encoded)}
+            if decoded:
+                texts = token_texts(spec.value)
+                columns[decoded] = pa.array([decode(np.frombuffer(ids, np.int32), texts) for ids in encoded], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
+        # The worker lives on for other stages, which need the memory.
+        known.remembered.clear()
+        pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return rows.mapInArrow(encode, f"{schema}, `{decoded}` string" if decoded else schema)
 
 
 def decode_ids(encoded: DataFrame, spec, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -265,7 +278,7 @@ def decode_ids(encoded: DataFrame, spec, ids: str = "ids", text: str = "text") -
 def token_digests(spark: SparkSession, tables_dir: str, vocabulary_file: str | None = None) -> DataFrame:
     """Encode every whole text of ``documents`` and decode it again: token count, digest of the ids, digest of the decoded text."""
     spec = read_spec(spark, vocabulary_file)
-    decoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), spec), spec)
+    decoded = encode_texts(read_table(spark, tables_dir, "documents"), spec, decoded="text")
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -59,6 +59,7 @@ def test_bpe_equals_the_tokenizers_library(spark):
     spec = bpe.read_spec(spark, vocabulary_file())
     encoded = bpe.encode_texts(table(spark, texts), spec)
     rows = {r.doc_id: r for r in bpe.decode_ids(encoded, spec).collect()}
+    assert {r.doc_id: r for r in bpe.encode_texts(table(spark, texts), spec, decoded="text").collect()} == rows
     own = Tokenizer.from_file(vocabulary_file())
     for k, text in enumerate(texts):
         assert rows[k].ids == own.encode(text or "", add_special_tokens=False).ids
