@@ -37,10 +37,14 @@ def add_features(df: DataFrame, weekend_days=WEEKEND_DAYS) -> DataFrame:
 
 
 def curate(landed: DataFrame, weekend_days=WEEKEND_DAYS) -> DataFrame:
-    """Clean and enrich landed records into curated rows (see module doc)."""
+    """Clean and enrich landed records into curated rows (see module doc).
+
+    Columns beyond the known ones pass through, after them. They count when
+    rows are compared, and a row without a value in one of them is incomplete.
+    """
     featured = add_features(clean_rows(landed), weekend_days)
     cols = [c for c in CURATED_COLUMNS if c in featured.columns]
-    return featured.select(*cols)
+    return featured.select(*cols, *[c for c in featured.columns if c not in CURATED_COLUMNS])
 
 
 def calendar_features(landed: DataFrame, weekend_days=WEEKEND_DAYS) -> DataFrame:

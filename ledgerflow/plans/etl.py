@@ -3,23 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerflow.operators.curation import curate
+from ledgerflow.schema import TXN_SCHEMA
 from ledgerflow.sources.curated import partition_sizes, read_curated, read_month, write_curated
 from ledgerflow.sources.landing import register_landing_table
 from ledgerflow.sources.tables import landed
 from ledgerflow.workspace import new_folder
 
 
-def rebuild_curated(spark: SparkSession, landing_dir: str, curated_dir: str, table: str) -> DataFrame:
+def rebuild_curated(
+    spark: SparkSession, landing_dir: str, curated_dir: str, table: str, schema: StructType = TXN_SCHEMA
+) -> DataFrame:
     """Scan the whole landing zone through a catalog table, curate it, and overwrite the curated table.
 
-    Anything the curated table held before is replaced. Returns the table as
-    read back.
+    ``schema`` names the record fields to read; fields beyond the usual ones
+    reach the curated table too. Anything the curated table held before is
+    replaced. Returns the table as read back.
     """
-    records = register_landing_table(spark, landing_dir, table)
-    write_curated(curate(records), curated_dir, overwrite="static")
-    return read_curated(spark, curated_dir)
+    return write_curated_full(spark, register_landing_table(spark, landing_dir, table, schema), curated_dir)
+
+
+def rebuild_from_table(spark: SparkSession, table: str, curated_dir: str) -> DataFrame:
+    """Curate every row of an existing catalog table, such as ``sales.landed``, and overwrite the curated table.
+
+    The source table is only read. All its columns are kept.
+    """
+    return write_curated_full(spark, spark.table(table), curated_dir)
 
 
 def refresh_months(spark: SparkSession, landed: DataFrame, curated_dir: str) -> DataFrame:
@@ -44,5 +55,6 @@ def month_sales(spark: SparkSession, curated_dir: str, year: int, month: int) ->
 
 def write_curated_full(spark: SparkSession, landed: DataFrame, curated_dir: str) -> DataFrame:
     """Curate landed records and replace the whole curated table with them."""
-    write_curated(curate(landed), curated_dir, overwrite="static")
-    return read_curated(spark, curated_dir)
+    rows = curate(landed)
+    write_curated(rows, curated_dir, overwrite="static")
+    return read_curated(spark, curated_dir, rows.schema)

@@ -30,12 +30,14 @@ def read_csv_folder(
 
     Adds ``file_name``, the source file's name. Raises ``FileNotFoundError``
     when no file matches: with an explicit schema Spark would otherwise
-    return no rows silently.
+    return no rows silently. A file whose header names other columns, or the
+    same in another order, fails the job.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     df = (
         spark.read.schema(text_schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", False)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.schema import CURATED_COLUMNS, CURATED_PARTITIONS
+from ledgerflow.schema import CURATED_PARTITIONS
 
 CURATED_SCHEMA = T.StructType(
     [
@@ -51,9 +51,9 @@ def write_curated(df: DataFrame, path: str, overwrite: str = "static") -> None:
     )
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """The curated table with its columns in curated order."""
-    return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
+def read_curated(spark: SparkSession, path: str, schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
+    """The curated table with its columns in the order of ``schema``, which may name further columns."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def partition_sizes(spark: SparkSession, path: str) -> DataFrame:

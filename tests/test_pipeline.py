@@ -4,6 +4,7 @@ import base64
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.plans import pipeline
 from ledgerflow.plans.publish import decode_messages, to_messages
@@ -153,3 +154,22 @@ def test_split_landing_days_keep_the_same_rows(spark, small_dir, tmp_path):
         "year", "month", "day", F.col("_metadata.file_name").alias("f")
     ).groupBy("year", "month", "day").agg(F.countDistinct("f").alias("n"))
     assert files.agg(F.max("n")).first()[0] <= 3
+
+
+def test_further_fields_reach_the_curated_table(spark, tmp_path):
+    """Sales invented for the test: two differ only in a field that the usual columns lack."""
+    from ledgerflow.plans.etl import rebuild_curated, rebuild_from_table
+    from ledgerflow.schema import TXN_SCHEMA
+
+    sale = {"Transaction_ID": "T1", "Customer_ID": 1, "Product_ID": "P", "Product_Name": "N", "Category": "C", "Units_Sold": 1,
+            "Revenue": 9.0, "Discount_Applied": 0.1, "Payment_Method": "Card", "Ship_City": "X", "Transaction_Date": "2024-01-05"}
+    day = tmp_path / "landing" / "year=2024" / "month=01" / "day=05"
+    day.mkdir(parents=True)
+    (day / "part.json").write_text("".join(json.dumps(sale | {"Coupon": c}) + "\n" for c in ("a", "b", "b")))
+    schema = StructType([*TXN_SCHEMA.fields, StructField("Coupon", StringType())])
+    landing, curated = str(tmp_path / "landing"), str(tmp_path / "curated")
+    rows = rebuild_curated(spark, landing, curated, "landing_with_coupons", schema).collect()
+    assert sorted(r.Coupon for r in rows) == ["a", "b"] and {r.Discount_Amount for r in rows} == {1.0}
+    (day / "part.json").write_text(json.dumps(sale | {"Coupon": "c"}) + "\n")
+    spark.catalog.refreshTable("landing_with_coupons")
+    assert [r.Coupon for r in rebuild_from_table(spark, "default.landing_with_coupons", curated).collect()] == ["c"]

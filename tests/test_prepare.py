@@ -32,8 +32,9 @@ def _folder(tmp_path, extra=None):
 
 
 def test_read_folder_dialect(spark, tmp_path):
-    rows = {(r.Transaction_ID, r.file_name): r for r in read_csv_folder(spark, _folder(tmp_path)).collect()}
-    assert len(rows) == 6
+    read = read_csv_folder(spark, _folder(tmp_path))
+    rows = {(r.Transaction_ID, r.file_name): r for r in read.collect()}
+    assert len(rows) == read.count() == 6 and read.select("Revenue", "Category").distinct().count() == 5
     t3 = rows[("T3", "a.csv")]
     assert t3.Product_Name == 'say "hi", ok' and t3.Ship_City == "Alpha " and t3.Transaction_Date == "2024-01-05 10:00:00"
     t1 = rows[("T1", "a.csv")]
@@ -86,3 +87,19 @@ def test_parallel_export_parts_follow_position_order(spark, small_dir, tmp_path)
         ids += [line.split(",")[0] for line in lines[1:]]
     by_position = [r.Transaction_ID or "" for r in sorted(frozen.collect(), key=lambda r: r.position)]
     assert ids == by_position
+
+
+def test_columns_in_another_order_fail(spark, tmp_path):
+    folder = _folder(tmp_path)
+    names = HEADER.split(",")
+    (tmp_path / "exports" / "c.csv").write_text(",".join(names[::-1]) + "\n" + ROWS_B[0] + "\n", encoding="utf-8")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_folder(spark, folder).collect()
+
+
+def test_rows_without_a_time_are_numbered_over_many_tasks(spark):
+    from ledgerflow.operators.events import number_in_order
+
+    df = spark.range(1000).selectExpr("cast(null as timestamp_ntz) as t", "id")
+    rows = number_in_order(df, ["t", "id"], "position", partitions=8)
+    assert [r.position for r in rows.orderBy("id").collect()] == list(range(1, 1001))
