@@ -1,12 +1,15 @@
 """Katz backoff language model over words, scored on whole documents.
 
-The most frequent words, a fixed number, have contexts of their own: the
-probability of a word given the one before it backs off from pair counts to
-single counts. All other words share one class there and are told apart by
-their own counts, words never seen taking what Good-Turing discounting frees.
-Every level sums to 1 exactly. Pair probabilities are thus a table of bounded
-size that every task holds; counts of all other words stay a distributed table
-that documents are joined with.
+Every word has a context of its own: the probability of a word given the one
+before it comes from the counts of all word pairs, discounted after Good and
+Turing; what that frees goes to the words never seen there, in proportion to
+their own discounted counts. Words never seen at all share what discounting
+those frees, so every level sums to 1.
+
+Counts and backoff weights are distributed tables that documents' words and
+pairs are joined with. Each task also holds the most frequent rows of these
+tables, a fixed number, so that common words and pairs are not moved; where a
+count is looked up changes no result.
 """
 
 from __future__ import annotations
@@ -15,31 +18,36 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import cut_lineage, fold, read_table
-from ledgerflow.llm.words import Words, read_words, slices
+from ledgerflow.llm.words import Words, mix, read_words, slices
+from ledgerflow.workspace import new_folder
 
-# Words with contexts of their own; pair counts are at most the square of this plus two.
-FREQUENT_WORDS = 1000
+# Words, and pairs, whose counts every task holds; all others are joined.
+HELD_ROWS = 1 << 17
+# Pairs that a task adds up at once.
+PAIRS_AT_ONCE = 1 << 21
 # Counts up to this are discounted.
 DISCOUNTED = 5
 FOLDS, HELD_OUT_FOLD = 7, 2
-# Stands for the end of a text.
+# Stands for the end of a text, and as a context for the start of one.
 END = np.uint64(0x5EED0FE17D00C5)
 
 
-class Model(NamedTuple):
-    """``words`` are the sorted hashes of the frequent words and ``counts`` their counts.
+class Held(NamedTuple):
+    """Sorted keys and their counts."""
 
-    ``pairs[i, j]`` is log10 P(class j | class i); class 0 holds all other
-    words, and the last row stands for the start of a text.
-    """
-
-    words: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
-    pairs: np.ndarray
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key, 0 for those not held."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.counts[at], 0)
 
 
 def with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +55,18 @@ def with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
+def contexts(hashes: np.ndarray) -> np.ndarray:
+    """The word before each word; before the first of a text stands the end of another."""
+    before = np.roll(hashes, 1)
+    before[:1] = END
+    return before
+
+
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each pair."""
+    return mix(before * np.uint64(3) + words)
+
+
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     """Katz's Good-Turing discount ratios for counts 1 to ``DISCOUNTED``.
 
@@ -60,38 +80,11 @@ def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     return np.where((ratio > 0) & (ratio < 1), ratio, 1 - 0.5 / r)
 
 
-def discounted(counts: np.ndarray) -> np.ndarray:
-    """Counts after discounting."""
-    ratio = np.ones(DISCOUNTED + 1)
-    ratio[1:] = discounts(np.bincount(np.minimum(counts, DISCOUNTED + 2).astype(np.int64).ravel(), minlength=DISCOUNTED + 3))
-    return counts * np.where(counts <= DISCOUNTED, ratio[np.minimum(counts, DISCOUNTED).astype(np.int64)], 1.0)
-
-
-def katz_pairs(pairs: np.ndarray) -> np.ndarray:
-    """P(column | row) from pair counts, each row backing off to the columns' own shares; rows sum to 1."""
-    single = pairs.sum(axis=0) + 0.5
-    lower = single / single.sum()
-    total = pairs.sum(axis=1, keepdims=True)
-    seen = np.where(total > 0, discounted(pairs) / np.maximum(total, 1), 0.0)
-    free = 1 - seen.sum(axis=1, keepdims=True)
-    open_ = np.where(pairs > 0, 0.0, lower)
-    room = open_.sum(axis=1, keepdims=True)
-    # A row that has seen every column has nothing to back off to and keeps its whole mass.
-    return np.where(room > 0, seen + free * open_ / np.where(room > 0, room, 1), seen / np.maximum(1 - free, 1e-300))
-
-
-def classes(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The class of each word: 1 and up for the frequent words, 0 for others."""
-    if not len(words):
-        return np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[at] == hashes, at + 1, 0)
-
-
-def _before(kinds: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
-    before = np.roll(kinds, 1)
-    before[first[:-1]] = start
-    return before
+def _runs(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins in sorted keys."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return np.flatnonzero(new)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -110,106 +103,171 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def pair_counts(texts: DataFrame, words: np.ndarray) -> np.ndarray:
-    """How often each class follows each class; the last row counts first words."""
-    size = len(words) + 2
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``before, word, n``: how often each word follows each other one; each task first adds up its own."""
+
+    def add_up(parts):
+        words = np.concatenate(parts)
+        before = contexts(words)
+        keys = pair_keys(before, words)
+        order = np.argsort(keys)
+        begin = _runs(keys[order])
+        counts, order = np.diff(np.append(begin, len(keys))), order[begin]
+        for at in range(0, len(order), 100_000):
+            part = order[at : at + 100_000]
+            columns = [before[part].view(np.int64), words[part].view(np.int64), counts[at : at + 100_000]]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["before", "word", "n"])
 
     def run(batches):
-        total = np.zeros(size * size, np.int64)
+        parts, size = [], 0
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes, first = with_ends(read_words(part.column("text")))
-                kinds = classes(hashes, words)
-                total += np.bincount(_before(kinds, first, size - 1) * size + kinds, minlength=size * size)
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "n"])
+                parts.append(with_ends(read_words(part.column("text")))[0])
+                size += len(parts[-1])
+                if size >= PAIRS_AT_ONCE:
+                    yield from add_up(parts)
+                    parts, size = [], 0
+        if parts:
+            yield from add_up(parts)
 
-    found = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(size * size)
-    out[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    return out.reshape(size, size)[:, :-1]
+    return texts.select("text").mapInArrow(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _histogram(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct counts in order, and how many rows have each."""
+    rows = counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).toArrow().sort_by("n")
+    return rows.column("n").to_numpy(), rows.column("rows").to_numpy()
+
+
+def _ratios(histogram: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Discount ratios by count; the first entry is unused."""
+    sizes = np.bincount(np.minimum(histogram[0], DISCOUNTED + 2), histogram[1], DISCOUNTED + 3)
+    return np.concatenate([[1.0], discounts(sizes)])
+
+
+def _most_frequent(counts: DataFrame, histogram: tuple[np.ndarray, np.ndarray], limit: int) -> DataFrame:
+    """The rows with the highest counts, at most ``limit``; of equal counts all or none."""
+    n, rows = histogram
+    least = n[np.cumsum(rows[::-1])[::-1] <= limit]
+    return counts.where(F.col("n") >= (int(least[0]) if len(least) else (1 << 62)))
+
+
+def _discounted(n: Column, ratios: np.ndarray) -> Column:
+    return n * F.when(n <= DISCOUNTED, F.get(F.array(*map(F.lit, ratios.tolist())), n.cast("int"))).otherwise(1.0)
+
+
+def _held(keys: np.ndarray, counts: np.ndarray) -> Held:
+    order = np.argsort(keys)
+    return Held(keys[order], counts[order])
+
+
+def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text", held_rows: int = HELD_ROWS) -> DataFrame:
     """Log10 probability of each document's text under a model learnt from the texts of ``training``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     ``base_score`` is that of single words with one added to every count.
     Null and empty texts consist of their end alone. Rows that repeat an id are
-    scored together; with no training text every word is unknown.
+    scored together; with no training text every word is unknown. Pair counts
+    are written to the cluster's shared checkpoint folder.
     """
     spark = docs.sparkSession
-    counts = cut_lineage(word_counts(training.select(F.col(text).alias("text"))))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    words, own = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    order = np.argsort(words)
-    words, own = words[order], own[order]
-    pairs = katz_pairs(pair_counts(training.select(F.col(text).alias("text")), words))
-    model = spark.sparkContext.broadcast(Model(words, own, np.log10(np.maximum(pairs, 1e-300)).astype(np.float32)))
-
-    few = F.least("n", F.lit(DISCOUNTED + 2))
-    others = counts.join(F.broadcast(spark.createDataFrame([(int(w),) for w in words.view(np.int64)], "word long")), "word", "left_anti")
-    by_count = {r.few: r for r in others.groupBy(few.alias("few")).agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("tokens")).collect()}
-    kinds = np.array([by_count[r].kinds if r in by_count else 0 for r in range(DISCOUNTED + 3)])
-    tokens = sum(r.tokens for r in by_count.values())
-    ratio = [1.0, *discounts(kinds).tolist()]
-    kept = sum(r.tokens * (ratio[c] if c <= DISCOUNTED else 1.0) for c, r in by_count.items())
-    # With nothing discounted, an unseen word still counts as half an event.
-    mass = tokens if kept < tokens else tokens + 0.5
-    unseen = float(np.log10((mass - kept) / mass))
-    train_tokens, vocabulary = int(own.sum() + tokens), len(words) + int(kinds.sum())
+    texts = training.select(F.col(text).alias("text"))
+    words = cut_lineage(word_counts(texts))
+    folder = new_folder(spark, "word-pairs")
+    pair_counts(texts).write.parquet(folder)
+    pairs = spark.read.parquet(folder)
+
+    word_sizes, pair_sizes = _histogram(words), _histogram(pairs)
+    word_ratios, pair_ratios = _ratios(word_sizes), _ratios(pair_sizes)
+    n, rows_of_n = word_sizes
+    train_tokens, vocabulary = int((n * rows_of_n).sum()), int(rows_of_n.sum())
     spread = float(np.log10(train_tokens + vocabulary + 1))
+    kept = float((n * rows_of_n * np.where(n <= DISCOUNTED, word_ratios[np.minimum(n, DISCOUNTED)], 1.0)).sum())
+    # An unseen event always counts as half an event, also where nothing is discounted.
+    mass = train_tokens + 0.5
+    unseen = (mass - kept) / mass
+
+    common = _most_frequent(words, word_sizes, held_rows)
+    common_rows, pair_rows = common.toArrow(), _most_frequent(pairs, pair_sizes, held_rows).toArrow()
+    before, after = (pair_rows.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))
+    model = spark.sparkContext.broadcast(
+        (
+            _held(common_rows.column("word").to_numpy().view(np.uint64), common_rows.column("n").to_numpy()),
+            _held(pair_keys(before, after), pair_rows.column("n").to_numpy()),
+        )
+    )
+
+    # What a context leaves to unseen words, over the share these have among all words; both times the context's mass.
+    share = (_discounted(F.col("n"), word_ratios) / mass).alias("share")
+    shares, common_shares = words.select("word", share), F.broadcast(common.select("word", share))
+    followed = pairs.join(common_shares, "word").unionByName(pairs.join(common_shares, "word", "left_anti").join(shares, "word"))
+    backoff = followed.groupBy("before").agg(
+        F.log10((F.sum("n") + 0.5 - F.sum(_discounted(F.col("n"), pair_ratios))) / (1 - F.sum("share"))).alias("backoff")
+    )
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
+    pair_logs = np.log10(pair_ratios)
 
-    def score_frequent(batches):
-        known = model.value
-        logs = np.concatenate([[0.0], np.log10(known.counts + 1)])
-        for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, first = with_ends(read_words(part.column("text")))
-                own_class = classes(hashes, known.words)
-                steps = known.pairs[_before(own_class, first, len(known.pairs) - 1), own_class].astype(np.float64)
-                sums = [np.add.reduceat(x, first[:-1]) for x in (steps, logs[own_class], (own_class == 0).astype(np.int64))]
-                size = np.diff(first)
-                columns = [part.column("doc_id"), *map(pa.array, (size, size - sums[2], sums[2], sums[1], sums[0]))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "n_open", "base", "score"])
-
-    def list_others(batches):
-        known = model.value
+    def score_held(batches):
+        held_words, held_pairs = model.value
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, first = with_ends(read_words(part.column("text")))
-                open_ = np.flatnonzero(classes(hashes, known.words) == 0)
-                owner = np.repeat(np.arange(part.num_rows), np.diff(first))[open_]
-                order = np.lexsort((hashes[open_], owner))
-                word, owner = hashes[open_][order], owner[order]
-                begin = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (owner[1:] != owner[:-1])])[: len(word)])
-                times = np.diff(np.append(begin, len(word)))
-                columns = [part.column("doc_id").take(pa.array(owner[begin])), pa.array(word[begin].view(np.int64)), pa.array(times.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "word", "times"])
-
-    sums = rows.mapInArrow(score_frequent, f"doc_id {id_type}, n_tokens long, n_known long, n_open long, base double, score double")
-    ratios = F.array(*map(F.lit, ratio))
-    share = F.col("n") * F.when(F.col("n") <= DISCOUNTED, F.get(ratios, F.col("n").cast("int"))).otherwise(1.0) / float(mass or 1)
-    found = rows.mapInArrow(list_others, f"doc_id {id_type}, word long, times int").join(others, "word")
-    found = found.select(
+                own = held_words.find(hashes)
+                both = held_pairs.find(pair_keys(contexts(hashes), hashes))
+                steps = np.where(both > 0, np.log10(np.maximum(both, 1)) + np.where(both <= DISCOUNTED, pair_logs[np.minimum(both, DISCOUNTED)], 0), 0)
+                steps -= np.where(own > 0, np.log10(own + 0.5), 0)
+                sums = [np.add.reduceat(x, first[:-1]) for x in ((own > 0).astype(np.int64), np.log10(own + 1), steps)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, (np.diff(first), *sums))], ["doc_id", "n_tokens", "n_known", "base", "score"])
+
+    def list_others(kind):
+        def run(batches):
+            held = model.value[kind == "pairs"]
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    hashes, first = with_ends(read_words(part.column("text")))
+                    before = contexts(hashes)
+                    keys = pair_keys(before, hashes) if kind == "pairs" else hashes
+                    open_ = np.flatnonzero(held.find(keys) == 0)
+                    owner = np.repeat(np.arange(part.num_rows), np.diff(first))[open_]
+                    order = np.lexsort((keys[open_], owner))
+                    open_, owner = open_[order], owner[order]
+                    begin = _runs(keys[open_], owner)
+                    times = np.diff(np.append(begin, len(open_))).astype(np.int32)
+                    at = open_[begin]
+                    columns = [part.column("doc_id").take(pa.array(owner[begin])), pa.array(hashes[at].view(np.int64)), pa.array(times)]
+                    names = ["doc_id", "word", "times"]
+                    if kind == "pairs":
+                        columns, names = [*columns, pa.array(before[at].view(np.int64))], [*names, "before"]
+                    yield pa.RecordBatch.from_arrays(columns, names)
+
+        # Keys that are never null let both uses of the pairs share one shuffle.
+        return rows.mapInArrow(run, f"doc_id {id_type}, word long not null, times int" + (", before long not null" if kind == "pairs" else ""))
+
+    none = F.lit(0).cast("long")
+    held = rows.mapInArrow(score_held, f"doc_id {id_type}, n_tokens long, n_known long, base double, score double")
+    other_words = list_others("words").join(words, "word").select(
         "doc_id",
-        F.lit(0).cast("long").alias("n_tokens"),
+        none.alias("n_tokens"),
         F.col("times").cast("long").alias("n_known"),
-        (-F.col("times")).cast("long").alias("n_open"),
         (F.col("times") * F.log10(F.col("n") + 1)).alias("base"),
-        (F.col("times") * F.log10(share)).alias("score"),
+        (-F.col("times") * F.log10(F.col("n") + 0.5)).alias("score"),
     )
-    total = sums.union(found).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "n_open", "base", "score")))
+    # Pairs without a count back off; after an unknown word all words do, with their own shares.
+    other_pairs = list_others("pairs").join(pairs, ["before", "word"], "left")
+    seen = other_pairs.where("n is not null").select("doc_id", (F.col("times") * F.log10(_discounted(F.col("n"), pair_ratios))).alias("score"))
+    backed = other_pairs.where("n is null").drop("n").join(backoff, "before", "left").join(shares, "word", "left")
+    backed = backed.select("doc_id", (F.col("times") * (F.coalesce("backoff", F.lit(0.0)) + F.log10(F.coalesce("share", F.lit(unseen))))).alias("score"))
+    steps = seen.union(backed).select("doc_id", none.alias("n_tokens"), none.alias("n_known"), F.lit(0.0).alias("base"), "score")
+    total = held.union(other_words).union(steps).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     return total.select(
         "doc_id",
         "n_tokens",
         "n_known",
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * spread).alias("base_score"),
-        (F.col("score") + F.col("n_open") * unseen).alias("score"),
+        "score",
     )
 
 

@@ -145,10 +145,49 @@ def test_attachments_become_placeholders(spark):
     assert [(a.uri, a.tokens) for a in row.attachments] == [("a.png", 6), ("b.wav", 50)] and row.attachment_tokens == 56
 
 
-def test_language_model_sums_to_one():
-    pairs = np.random.default_rng(3).poisson(1.5, (7, 6)).astype(float)
-    pairs[2] = 0
-    assert np.allclose(language_model.katz_pairs(pairs).sum(axis=1), 1)
+def plain_katz(training):
+    """P(word | before) as a function, and all known words; None stands for a text's end and start, "" for unknown words."""
+    words, pairs = Counter(), Counter()
+    for text in training:
+        own = [*text.split(), None]
+        words.update(own)
+        pairs.update(zip([None, *own], own, strict=False))
+
+    def lowered(counts):
+        sizes = Counter(min(n, 7) for n in counts.values())
+        ratio = language_model.discounts(np.array([sizes[r] for r in range(8)]))
+        return {k: n * (ratio[n - 1] if n <= 5 else 1) for k, n in counts.items()}
+
+    single, both, total = lowered(words), lowered(pairs), words.total() + 0.5
+    share = {w: n / total for w, n in single.items()}
+    share[""] = 1 - sum(share.values())
+    followers = defaultdict(dict)
+    for (before, word), n in both.items():
+        followers[before][word] = n / (words[before] + 0.5)
+
+    def probability(word, before):
+        seen = followers[before]
+        return seen[word] if word in seen else share[word] * (1 - sum(seen.values())) / (1 - sum(share[w] for w in seen))
+
+    return probability, share
+
+
+def test_language_model_counts_all_word_pairs(spark):
+    rng = random.Random(6)
+    common = [f"common{k}" for k in range(1100)]
+    training = [" ".join(common)] * 3 + ["rare1 rare2 rare3 rare4"] + [" ".join(rng.choices("abcdefg", k=9)) for _ in range(40)]
+    texts = ["rare1 rare2 rare3 rare4", "rare1 rare3 rare2 rare4", "a never b", "never never a", "", "common7 common8 rare2", "a b a b c g"]
+    probability, share = plain_katz(training)
+    for before in (None, "a", "rare1", "common7", ""):
+        assert sum(probability(word, before) for word in share) == pytest.approx(1)
+    expected = []
+    for text in texts:
+        own = [*(w if w in share else "" for w in text.split()), None]
+        expected.append(sum(np.log10(probability(w, v)) for v, w in zip([None, *own], own, strict=False)))
+    for held_rows in (0, 60, language_model.HELD_ROWS):
+        rows = {r.doc_id: r.score for r in language_model.score_texts(table(spark, texts), table(spark, training), held_rows=held_rows).collect()}
+        assert [rows[k] for k in range(len(texts))] == pytest.approx(expected)
+    assert rows[0] > rows[1] + 1
 
 
 def test_language_model_counts(spark):
