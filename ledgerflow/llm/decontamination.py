@@ -16,10 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import drop_ids, map_batches, read_table
+from ledgerflow.llm.tables import map_batches, read_table
 from ledgerflow.llm.words import read_words, shingles, slices
 
 SHINGLE_WORDS = 5
@@ -105,6 +106,27 @@ def search_text(values: np.ndarray, hits: np.ndarray, items: Items) -> Iterator[
             yield item, best[0], -best[1], -best[1] + fits
 
 
+def search_batch(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, float, int, int]]:
+    """Items found in several texts: the text's place, then as from ``search_text``."""
+    values, begins = shingles(read_words(texts), SHINGLE_WORDS)
+    hits = np.flatnonzero(items.slots[(values & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)])
+    hits = hits[np.isin(values[hits], items.held)]
+    owner = np.searchsorted(begins, hits, "right") - 1
+    for doc in np.unique(owner).tolist():
+        a, b = begins[doc], begins[doc + 1]
+        for found in search_text(values[a:b], hits[owner == doc] - a, items):
+            yield doc, *found
+
+
+def item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's ``Items`` in blocks of a fixed size, sent to every task."""
+    items = benchmark.select("item_id", "text")
+    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
+        yield benchmark.sparkSession.sparkContext.broadcast(prepare_items(part.toArrow()))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, item_id, similarity, start_word, end_word`` for each benchmark item found in a document.
 
@@ -115,35 +137,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     over the documents for each.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    sc = docs.sparkSession.sparkContext
-    items = benchmark.select("item_id", "text")
-    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    id_types = [rows.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()]
+    id_types = [rows.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
+    schema = f"doc_id {id_types[0]}, item_id {id_types[1]}, similarity double, start_word int, end_word int"
     found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        known = sc.broadcast(prepare_items(part.toArrow()))
+    for known in item_blocks(benchmark):
 
         def search(batch: pa.RecordBatch, known=known):
-            index = known.value
             for piece in slices(batch, "text"):
-                values, begins = shingles(read_words(piece.column("text")), SHINGLE_WORDS)
-                hits = np.flatnonzero(index.slots[(values & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)])
-                if not len(hits):
-                    continue
-                hits = hits[np.isin(values[hits], index.held)]
-                owner = np.searchsorted(begins, hits, "right") - 1
-                out = []
-                for doc in np.unique(owner).tolist():
-                    a, b = begins[doc], begins[doc + 1]
-                    for item, likeness, first, last in search_text(values[a:b], hits[owner == doc] - a, index):
-                        out.append((doc, index.ids[item], likeness, first, last + SHINGLE_WORDS - 1))
+                out = list(search_batch(piece.column("text"), known.value))
                 if out:
                     doc, item, likeness, first, last = zip(*out, strict=True)
-                    columns = [piece.column("doc_id").take(pa.array(doc)), pa.array(item), pa.array(likeness), pa.array(first, pa.int32()), pa.array(last, pa.int32())]
+                    ends = pa.array([x + SHINGLE_WORDS - 1 for x in last], pa.int32())
+                    columns = [piece.column("doc_id").take(pa.array(doc)), pa.array([known.value.ids[i] for i in item]), pa.array(likeness), pa.array(first, pa.int32()), ends]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "similarity", "start_word", "end_word"])
 
-        schema = f"doc_id {id_types[0]}, item_id {id_types[1]}, similarity double, start_word int, end_word int"
         hits = map_batches(rows, search, schema)
         found = hits if found is None else found.union(hits)
     return found
@@ -155,5 +162,17 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop documents that hold a benchmark item; all columns of the others pass through."""
-    return drop_ids(docs, find_passages(docs, benchmark).select("doc_id").distinct())
+    """Drop documents that hold a benchmark item; all columns of the others pass through.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    for known in item_blocks(benchmark):
+
+        def keep(batch: pa.RecordBatch, known=known):
+            for piece in slices(batch, "text"):
+                clean = np.ones(piece.num_rows, bool)
+                clean[[found[0] for found in search_batch(piece.column("text"), known.value)]] = False
+                yield piece.filter(pa.array(clean))
+
+        docs = map_batches(docs, keep, docs.schema)
+    return docs

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import drop_ids, read_table
+from ledgerflow.llm.tables import read_table
 
 # White space that counts as one space when texts are compared.
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -61,5 +61,11 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts; all columns pass through."""
-    return drop_ids(docs, mark_copies(docs).where("not kept").select("doc_id"))
+    """Keep one row of each group of equal texts; all columns pass through.
+
+    The row with the smallest id stays, one without an id only where no row of
+    the group has one. Of rows that repeat the smallest id one stays.
+    """
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"))
+    rows = docs.select(F.sha2(normal_text(F.col("text")), 256).alias("content"), order.alias("place"), F.struct("*").alias("row"))
+    return rows.groupBy("content").agg(F.min_by("row", "place").alias("row")).select("row.*")

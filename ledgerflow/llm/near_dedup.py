@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.tables import cut_lineage, drop_ids, map_batches, read_table
+from ledgerflow.llm.tables import cut_lineage, map_batches, number_rows, read_table
 from ledgerflow.llm.words import distinct_sets, read_words, shingles, slices
 
 SHINGLE_WORDS = 5
@@ -207,7 +207,9 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tas
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     sketches = cut_lineage(sketch(texts))
     heads = cut_lineage(sketches.where("content is not null").groupBy("content").agg(F.min("id").alias("head")))
-    sets = sketches.join(heads.withColumnRenamed("head", "id"), ["content", "id"]).dropDuplicates(["id"])
+    sets = sketches.join(heads.withColumnRenamed("head", "id"), ["content", "id"]).dropDuplicates(["content", "id"])
+    # An id that heads several sets, as its rows differ, stands for all of them.
+    sets = sets.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"), F.flatten(F.collect_list("bands")).alias("bands"))
     families = candidate_families(sets.select("id", "bands")).join(sets.select("id", "n_shingles"), "id")
     links = similar_links(cut_lineage(families), texts, task_shingles)
     groups = components(links).withColumnRenamed("id", "head")
@@ -222,5 +224,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates; all columns pass through."""
-    return drop_ids(docs, near_groups(docs).where("not kept").select("doc_id"))
+    """Keep one row of each group of near-duplicates; all columns pass through.
+
+    The row with the smallest id stays, one without an id only where no row of
+    the group has one. Rows are grouped by their own texts, whatever their ids.
+    """
+    rows = number_rows(docs, "__row")
+    dropped = near_groups(rows, "__row").where("not kept").select(F.col("doc_id").alias("__row"))
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)

@@ -9,12 +9,14 @@ compared with every vector of that sample, block by block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import drop_ids, fold, labelled_sample, map_batches, read_table
+from ledgerflow.llm.tables import fold, labelled_sample, map_batches, read_table
 from ledgerflow.llm.words import Words, mix, read_words, slices
 
 TERMS = 2048
@@ -89,6 +91,15 @@ def vote(places: np.ndarray, vectors: np.ndarray, labels: np.ndarray) -> np.ndar
     return np.where(total > 0, (weight * labels[near]).sum(axis=1) / np.maximum(total, 1e-12), labels.mean())
 
 
+def _scored_blocks(batch: pa.RecordBatch, text: str, known: dict) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows of a batch in blocks, each with its scores."""
+    for part in slices(batch, text):
+        for at in range(0, part.num_rows, 1000):
+            block = part.slice(at, 1000)
+            places = _place(term_counts(read_words(block.column(text))), known["weights"], known["axes"])
+            yield block, np.clip(vote(places, known["vectors"], known["labels"]), 0, 1).astype(np.float64)
+
+
 def score_quality(docs: DataFrame, sample: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, score`` per document: how likely label 1 is, from 0 to 1.
 
@@ -99,13 +110,8 @@ def score_quality(docs: DataFrame, sample: DataFrame, doc_id: str = "doc_id", te
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def score(batch: pa.RecordBatch):
-        known = model.value
-        for part in slices(batch, "text"):
-            for at in range(0, part.num_rows, 1000):
-                block = part.slice(at, 1000)
-                places = _place(term_counts(read_words(block.column("text"))), known["weights"], known["axes"])
-                scores = np.clip(vote(places, known["vectors"], known["labels"]), 0, 1).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+        for block, scores in _scored_blocks(batch, "text", model.value):
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return map_batches(rows, score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
 
@@ -125,7 +131,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_low_quality(docs: DataFrame, labels: DataFrame, labelled: DataFrame) -> DataFrame:
     """Drop documents whose score is under ``MIN_SCORE``; all columns of the others pass through.
 
-    ``labelled`` holds the texts that ``labels`` refers to.
+    ``labelled`` holds the texts that ``labels`` refers to. Each row is judged
+    by its own text, whatever its id.
     """
-    scores = score_quality(docs, labelled_sample(labelled, labels, "quality", SAMPLE_DOCS))
-    return drop_ids(docs, scores.where(F.col("score") < MIN_SCORE).select("doc_id"))
+    model = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(labelled, labels, "quality", SAMPLE_DOCS)))
+
+    def keep(batch: pa.RecordBatch):
+        for block, scores in _scored_blocks(batch, "text", model.value):
+            yield block.filter(pa.array(scores >= MIN_SCORE))
+
+    return map_batches(docs, keep, docs.schema)

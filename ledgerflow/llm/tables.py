@@ -1,4 +1,4 @@
-"""Reading corpus tables and joining decisions back to documents."""
+"""Reading corpus tables, numbering their rows and working on them in batches."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerflow.workspace import shared_root
+from ledgerflow.workspace import new_folder, shared_root
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,16 +27,20 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
-def drop_ids(docs: DataFrame, dropped: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is not among the ids of ``dropped`` (one column); other columns pass through.
+def number_rows(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a column ``name`` that differs for every row, also where ids repeat or are missing.
 
-    A row without an id is kept.
+    Numbers rise with ``doc_id``; rows without an id come last.
+    The rows are written to the cluster's shared checkpoint folder, so that a
+    repeated task reads the same numbers again.
     """
-    gone = dropped.toDF("__dropped_id").where("__dropped_id is not null")
-    return docs.join(gone, docs[doc_id] == gone["__dropped_id"], "left_anti")
+    folder = new_folder(docs.sparkSession, "numbered-rows")
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    ordered.withColumn(name, F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """Apply ``function`` (one Arrow record batch in, an iterator of record batches out) to every batch."""
 
     def run(batches):

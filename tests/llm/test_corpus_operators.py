@@ -202,6 +202,39 @@ def test_language_model_counts(spark):
     assert all(np.isfinite(r.score) for r in language_model.score_texts(docs, docs.limit(0)).collect())
 
 
+def test_rows_are_dropped_one_by_one_where_ids_repeat_or_are_missing(spark):
+    other = " ".join(f"word{k}" for k in range(30))
+    near = PROSE + " again"
+
+    def left(drop, rows):
+        df = spark.createDataFrame([(*r, "extra") for r in rows], "doc_id long, text string, note string")
+        kept = drop(df)
+        assert kept.columns == df.columns
+        return sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+
+    for drop in (exact_dedup.drop_copies, near_dedup.drop_near_copies):
+        assert left(drop, [(1, PROSE), (1, PROSE)]) == [(1, PROSE)]
+        assert left(drop, [(1, PROSE), (5, PROSE), (5, other)]) == [(1, PROSE), (5, other)]
+        assert left(drop, [(None, PROSE), (7, PROSE), (None, other), (None, other)]) == [(7, PROSE), (None, other)]
+    assert left(near_dedup.drop_near_copies, [(5, other), (5, PROSE), (3, near), (None, None), (2, "")]) == [(2, ""), (3, near), (5, other), (None, None)]
+
+    benchmark = spark.createDataFrame([("a", PROSE)], "item_id string, text string")
+    rows = [(5, PROSE), (5, other), (None, PROSE), (None, other)]
+    assert left(lambda df: decontamination.drop_contaminated(df, benchmark), rows) == [(5, other), (None, other)]
+
+    good, bad = "calm words in a plain line of prose", "CALM!! WORDS!! IN!! A!! PLAIN!! LINE!!"
+    labelled = spark.createDataFrame([(k, good if k % 2 else bad) for k in range(200)], "doc_id long, text string")
+    labels = labelled.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    rows = [(5, good), (5, bad), (None, good), (None, bad)]
+    assert left(lambda df: quality.drop_low_quality(df, labels, labelled), rows) == [(5, good), (None, good)]
+
+
+def test_an_id_with_several_texts_keeps_the_links_of_each(spark):
+    other = " ".join(f"word{k}" for k in range(30))
+    df = spark.createDataFrame([(1, PROSE), (1, other), (2, PROSE + " again"), (3, other + " again")], "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_groups(df).collect()} == {1}
+
+
 def test_classifiers_tell_made_up_classes_apart(spark):
     rng = random.Random(4)
     words = [f"{a}{b}{c}" for a in "bdfgklmn" for b in "aeiou" for c in "rst"]
