@@ -84,12 +84,23 @@ def sketch(docs: DataFrame) -> DataFrame:
     return map_batches(docs, run, "id long, n_shingles long, content binary, bands array<long>")
 
 
-def candidate_families(sets: DataFrame) -> DataFrame:
-    """Chain documents that share a band: ``id, family`` of all that share one with another document."""
+def candidate_links(sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` that chain all documents sharing a band.
+
+    The smallest id of a band is its head. A document may have another head in
+    every band; it is linked to the smallest of them, and so are its other
+    heads, so a large group has few more links than members.
+    """
     keys = sets.select("id", F.explode("bands").alias("band"))
     heads = cut_lineage(keys.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    links = keys.join(heads, "band").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b"))
-    return components(links).withColumnRenamed("component", "family")
+    own = keys.join(heads, "band").groupBy("id").agg(F.collect_set("head").alias("heads"))
+    linked = own.select(F.explode(F.array_append("heads", F.col("id"))).alias("a"), F.array_min("heads").alias("b"))
+    return linked.where("a <> b").distinct()
+
+
+def candidate_families(sets: DataFrame) -> DataFrame:
+    """Chain documents that share a band: ``id, family`` of all that share one with another document."""
+    return components(candidate_links(sets)).withColumnRenamed("component", "family")
 
 
 def confirmed_links(values: np.ndarray, begins: np.ndarray, probes: np.ndarray) -> list[tuple[int, int]]:

@@ -66,6 +66,20 @@ def test_bpe_equals_the_tokenizers_library(spark):
         assert rows[k].text == (text or "")
 
 
+def test_copies_without_their_original_have_few_links(spark):
+    rng = random.Random(6)
+    original = [rng.choice(PROSE.split()) + str(k) for k in range(120)]
+    copies = []
+    for k in range(1500):
+        words = list(original)
+        words[rng.randrange(len(words))] = f"changed{k}"
+        copies.append((k, " ".join(words)))
+    docs = spark.createDataFrame(copies, "id long, text string")
+    links = near_dedup.candidate_links(near_dedup.sketch(docs).select("id", "bands"))
+    assert len(copies) - 1 <= links.count() < 1.2 * len(copies)
+    assert near_dedup.near_groups(docs, "id").where("kept").count() == 1
+
+
 def test_near_groups_equal_brute_force(spark):
     rng = random.Random(2)
     base = [rng.choice("abcdefghij") + str(rng.randint(0, 400)) for _ in range(120)]
