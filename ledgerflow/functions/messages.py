@@ -33,8 +33,9 @@ PAYLOAD_JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
 }
 
-_DATE_PROBE = T.ArrayType(T.StructType([T.StructField("Transaction_Date", T.StringType())]))
-_DATE_NUMBER_PROBE = T.ArrayType(T.StructType([T.StructField("Transaction_Date", T.LongType())]))
+# One JSON object with the date as it stands, and the object that seals it.
+_SEALED_DATE = "array<struct<Transaction_Date:variant,_end:string>>"
+_SEALED_FIELDS = "array<map<string,variant>>"
 
 
 def _col(c):
@@ -58,23 +59,53 @@ def decode_data(data: Column | str) -> Column:
     return utf8_text(strict_base64(data))
 
 
-def payload_fields(text: Column | str, schema: T.DataType) -> Column:
+def payload_fields(text: Column | str, schema: T.DataType | str) -> Column:
     """Parse the payload text with ``schema`` (NaN tokens allowed, single quotes not)."""
     return F.from_json(_col(text), schema, PAYLOAD_JSON_OPTIONS)
 
 
-def _as_list(text: Column) -> Column:
-    """The text between brackets: a list of one object exactly when the text is one JSON object.
+def _sealed(text: Column) -> Column:
+    """The text as first element of a list whose last one holds the text's own digest.
 
-    Spark's reader stops at the end of an object; inside a list it also sees
-    what follows.
+    Spark's reader stops at the end of an object or list. Only where the digest
+    is found second is the text exactly one JSON value: it can't hold its own digest.
     """
-    return F.concat(F.lit("["), text, F.lit("]"))
+    return F.concat(F.lit("["), text, F.lit(',{"_end":"'), F.md5(text), F.lit('"}]'))
 
 
-def date_text(text: Column | str) -> Column:
-    """The payload's ``Transaction_Date`` as text (any JSON type rendered as text)."""
-    return F.get(payload_fields(_as_list(_col(text)), _DATE_PROBE), F.lit(0))["Transaction_Date"]
+def string_value(value: Column) -> Column:
+    """A JSON value as text when it is a string; null otherwise."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def payload_kinds(text: Column | str) -> Column:
+    """``array<struct<field, kind>>`` of the top-level fields when the text is one JSON object; null otherwise.
+
+    ``kind`` is string, number, boolean, object, array, or missing for null and
+    bare NaN. Of a name that repeats the last value counts.
+    """
+    text = _col(text)
+
+    def kind(value):
+        written = F.schema_of_variant(value)
+        nan = (written == "DOUBLE") & F.isnan(F.try_variant_get(value, "$", "double"))
+        return (
+            F.when(value.isNull() | (written == "VOID") | nan, "missing")
+            .when(written == "STRING", "string")
+            .when(written == "BOOLEAN", "boolean")
+            .when(written.startswith("OBJECT"), "object")
+            .when(written.startswith("ARRAY"), "array")
+            .otherwise("number")
+        )
+
+    def with_fields(found):
+        fields = F.map_entries(F.get(found, F.lit(0)))
+        sealed = string_value(F.get(F.map_values(F.get(found, F.lit(1))), F.lit(0))) == F.md5(text)
+        names = F.reverse(F.transform(fields, lambda e: e["key"]))
+        last = F.filter(fields, lambda e, at: F.array_position(names, e["key"]) == F.size(fields) - at)
+        return F.when((F.size(found) == 2) & sealed, F.transform(last, lambda e: F.struct(e["key"].alias("field"), kind(e["value"]).alias("kind"))))
+
+    return let(payload_fields(_sealed(text), _SEALED_FIELDS), with_fields)
 
 
 def let(value: Column, body) -> Column:
@@ -95,27 +126,26 @@ def route(text: Column | str) -> Column:
     """
     text = _col(text)
 
-    # A JSON number is no written date, though its digits may look like one.
-    number = F.get(payload_fields(_as_list(text), _DATE_NUMBER_PROBE), F.lit(0))["Transaction_Date"]
-
     def with_probe(found):
         probe = F.get(found, F.lit(0))
         date = probe["Transaction_Date"]
+        is_object = F.coalesce((F.size(found) == 2) & probe.isNotNull() & (F.get(found, F.lit(1))["_end"] == F.md5(text)), F.lit(False))
 
-        def with_landing(landing):
-            is_object = F.coalesce((F.size(found) == 1) & probe.isNotNull(), F.lit(False))
-            reason = (
-                F.when(text.isNull(), F.lit("bad_encoding"))
-                .when(~is_object, F.lit("bad_json"))
-                .when(date.isNull() | (date == ""), F.lit("missing_date"))
-                .when(landing.isNull(), F.lit("bad_date"))
-            )
-            return F.struct(reason.alias("reason"), F.when(reason.isNull(), landing).alias("landing_date"))
+        def with_date(written):
+            def with_landing(landing):
+                reason = (
+                    F.when(text.isNull(), F.lit("bad_encoding"))
+                    .when(~is_object, F.lit("bad_json"))
+                    .when(date.isNull() | F.is_variant_null(date) | F.coalesce(written == "", F.lit(False)), F.lit("missing_date"))
+                    .when(landing.isNull(), F.lit("bad_date"))
+                )
+                return F.struct(reason.alias("reason"), F.when(reason.isNull(), landing).alias("landing_date"))
 
-        written = F.when(~date.rlike(r"^\d+\z") | number.isNull(), routing_date(date))
-        return let(written, with_landing)
+            return let(routing_date(written), with_landing)
 
-    return let(payload_fields(_as_list(text), _DATE_PROBE), with_probe)
+        return let(string_value(date), with_date)
+
+    return let(payload_fields(_sealed(text), _SEALED_DATE), with_probe)
 
 
 def reject_reason(text: Column | str) -> Column:
@@ -152,7 +182,10 @@ def integer_field(text: Column | str, field: str) -> Column:
 
 def string_field(text: Column | str, field: str) -> Column:
     """A payload field as text when it is a JSON string; null otherwise."""
-    text = _col(text)
-    schema = T.StructType([T.StructField(field, T.StringType())])
-    is_string = text.rlike('"' + field + r'"\s*:\s*"')
-    return F.when(is_string, payload_fields(text, schema)[field])
+    schema = T.StructType([T.StructField(field, T.VariantType())])
+    return let(payload_fields(text, schema)[field], string_value)
+
+
+def date_text(text: Column | str) -> Column:
+    """The payload's ``Transaction_Date`` as written; null unless it is a JSON string."""
+    return string_field(text, "Transaction_Date")

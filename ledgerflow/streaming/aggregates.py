@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import as_instant, event_time, wall_clock
 from ledgerflow.functions.messages import date_text, finite_double, integer_field
+from ledgerflow.streaming.current import merge_latest, read_current
 from ledgerflow.streaming.ingest import classify
 
 
@@ -92,8 +93,6 @@ def customer_totals(messages: DataFrame) -> DataFrame:
 def run_update_query(aggregate: DataFrame, out_dir: str, keys: list[str], available_now: bool = True,
                      processing_time: str | None = None):
     """Run an update-mode aggregate, merging each batch's changed rows into ``out_dir/table`` by ``keys``."""
-    from ledgerflow.streaming.current import merge_latest
-
     spark = aggregate.sparkSession
 
     def merge_changes(batch: DataFrame, batch_id: int) -> None:
@@ -114,8 +113,8 @@ def run_update_query(aggregate: DataFrame, out_dir: str, keys: list[str], availa
 
 
 def current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current result: one row per key."""
-    return spark.read.parquet(f"{out_dir}/table").drop("bucket", "_batch")
+    """The current result: one row per key, with the aggregate's own columns."""
+    return read_current(spark, f"{out_dir}/table").drop("_batch")
 
 
 def hourly_revenue_windows(messages: DataFrame, lateness: str = "2 hours") -> DataFrame:

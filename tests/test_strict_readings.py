@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import event_time, routing_date
-from ledgerflow.functions.messages import decode_data, reject_reason
+from ledgerflow.functions.messages import decode_data, reject_reason, string_field
 from ledgerflow.operators.events import sort_by_date
 from ledgerflow.plans.publish import to_messages
 from ledgerflow.streaming.current import merge_latest, read_current
@@ -25,11 +25,29 @@ PAYLOADS = [
     '{"Transaction_Date":"2024-01-05\\n"}',
     "{'Transaction_Date':'2024-01-05'}",
     '[{"Transaction_Date":"2024-01-05"}]',
+    '{"Transaction_Date":"2024-01-05"}]',
+    '{"Transaction_Date":"2024-01-05"}] garbage',
+    '{"Transaction_Date":"2024-01-05"}],[1',
+    '{"Transaction_Date":"2024-01-05"},{"_end":"x"}],[1',
+    '{"Transaction_Date":NaN}',
+    '{"Transaction_Date":null}',
+    '{"Transaction_Date":"x","Transaction_Date":"2024-01-05"}',
+    '{"Transaction_Date":["2024-01-05"]}',
     "null",
     "",
     "{}",
 ]
 
+# Values of one field, and the field's text where it has one.
+ID_PAYLOADS = [
+    ('{"Transaction_ID":5,"n":{"Transaction_ID":"x"}}', None),
+    ('{"Transaction\\u005fID":"TX1"}', "TX1"),
+    ('{"Transaction_ID":"NaN"}', "NaN"),
+    ('{"Transaction_ID":NaN}', None),
+    ('{"n":{"Transaction_ID":"x"}}', None),
+    ('{"Transaction_ID":""}', ""),
+]
+
 
 def test_payloads_are_judged_as_strict_json(spark):
     df = spark.createDataFrame([(k, p) for k, p in enumerate(PAYLOADS)], "k int, text string")
@@ -37,6 +55,12 @@ def test_payloads_are_judged_as_strict_json(spark):
     assert got == {k: brute.classify(base64.b64encode(p.encode()).decode())[1] for k, p in enumerate(PAYLOADS)}
 
 
+def test_a_field_is_text_only_where_it_is_a_json_string(spark):
+    df = spark.createDataFrame([(k, p) for k, (p, _) in enumerate(ID_PAYLOADS)], "k int, text string")
+    got = {r.k: r.id for r in df.select("k", string_field("text", "Transaction_ID").alias("id")).collect()}
+    assert got == {k: text for k, (_, text) in enumerate(ID_PAYLOADS)}
+
+
 def test_a_line_break_after_a_value_makes_it_unreadable(spark):
     row = spark.range(1).select(
         event_time(F.lit("2024-01-05\n")).alias("time"),
