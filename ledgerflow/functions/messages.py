@@ -78,6 +78,13 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def text_of(value: Column) -> Column:
+    """A JSON value as text, whatever its kind; null for null and bare NaN."""
+    return F.when(F.schema_of_variant(value) != "DOUBLE", F.try_variant_get(value, "$", "string")).otherwise(
+        F.when(~F.isnan(F.try_variant_get(value, "$", "double")), F.try_variant_get(value, "$", "string"))
+    )
+
+
 def payload_kinds(text: Column | str) -> Column:
     """``array<struct<field, kind>>`` of the top-level fields when the text is one JSON object; null otherwise.
 

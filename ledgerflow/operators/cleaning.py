@@ -7,6 +7,8 @@ floating-point columns, so they are used as they are.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,13 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def drop_incomplete_rows(df: DataFrame) -> DataFrame:
+def drop_incomplete_rows(df: DataFrame, optional: Collection[str] = ()) -> DataFrame:
     """Drop rows holding a null in any column or NaN in a floating-point column.
 
-    Empty text and the text ``NaN`` are values, not missing.
+    Empty text and the text ``NaN`` are values, not missing. Columns named in
+    ``optional`` may be missing.
     """
-    return df.na.drop(how="any")
+    return df.na.drop(how="any", subset=[c for c in df.columns if c not in optional])
 
 
 def filter_not_null(df: DataFrame, column: str = "Transaction_Date") -> DataFrame:
@@ -39,14 +42,14 @@ def filter_not_null(df: DataFrame, column: str = "Transaction_Date") -> DataFram
     return df.where(F.col(column).isNotNull())
 
 
-def clean_rows(df: DataFrame) -> DataFrame:
-    """Deduplicate, then drop incomplete rows.
+def clean_rows(df: DataFrame, optional: Collection[str] = ()) -> DataFrame:
+    """Deduplicate, then drop incomplete rows; columns named in ``optional`` may be missing.
 
     The null filter is written first: it depends only on the row's own values,
     so filtering before or after the deduplication keeps the same rows, and
     filtering first shrinks the deduplication shuffle.
     """
-    return filter_not_null(dedup_rows(drop_incomplete_rows(df)))
+    return filter_not_null(dedup_rows(drop_incomplete_rows(df, optional)))
 
 
 def sales(landed: DataFrame) -> DataFrame:

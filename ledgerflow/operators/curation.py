@@ -10,6 +10,8 @@ deduplication runs before the date is parsed.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,14 @@ def add_features(df: DataFrame, weekend_days=WEEKEND_DAYS) -> DataFrame:
     )
 
 
-def curate(landed: DataFrame, weekend_days=WEEKEND_DAYS) -> DataFrame:
+def curate(landed: DataFrame, weekend_days=WEEKEND_DAYS, optional: Collection[str] = ()) -> DataFrame:
     """Clean and enrich landed records into curated rows (see module doc).
 
     Columns beyond the known ones pass through, after them. They count when
-    rows are compared, and a row without a value in one of them is incomplete.
+    rows are compared, and a row without a value in one of them is incomplete
+    unless the column is named in ``optional``.
     """
-    featured = add_features(clean_rows(landed), weekend_days)
+    featured = add_features(clean_rows(landed, optional), weekend_days)
     cols = [c for c in CURATED_COLUMNS if c in featured.columns]
     return featured.select(*cols, *[c for c in featured.columns if c not in CURATED_COLUMNS])
 

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.curation import curate
 from ledgerflow.schema import TXN_SCHEMA
 from ledgerflow.sources.curated import partition_sizes, read_curated, read_month, write_curated
-from ledgerflow.sources.landing import register_landing_table
+from ledgerflow.sources.landing import landed_schema, read_landed_records, register_landing_table
 from ledgerflow.sources.tables import landed
 from ledgerflow.workspace import new_folder
 
 
 def rebuild_curated(
-    spark: SparkSession, landing_dir: str, curated_dir: str, table: str, schema: StructType = TXN_SCHEMA
+    spark: SparkSession, landing_dir: str, curated_dir: str, table: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Scan the whole landing zone through a catalog table, curate it, and overwrite the curated table.
+    """Register the landing zone as a catalog table, curate all of it, and overwrite the curated table.
 
-    ``schema`` names the record fields to read; fields beyond the usual ones
-    reach the curated table too. Anything the curated table held before is
-    replaced. Returns the table as read back.
+    Every field that a landed record carries reaches the curated table; fields
+    beyond the usual ones may be missing. They are found by reading the zone
+    once more, unless ``schema`` names the fields to read. Anything the curated
+    table held before is replaced. Returns the table as read back.
     """
-    return write_curated_full(spark, register_landing_table(spark, landing_dir, table, schema), curated_dir)
+    schema = schema or landed_schema(spark, landing_dir)
+    further = [name for name in schema.names if name not in TXN_SCHEMA.names]
+    register_landing_table(spark, landing_dir, table, schema)
+    return write_curated_full(spark, read_landed_records(spark, landing_dir, schema), curated_dir, further)
 
 
 def rebuild_from_table(spark: SparkSession, table: str, curated_dir: str) -> DataFrame:
@@ -53,8 +59,8 @@ def month_sales(spark: SparkSession, curated_dir: str, year: int, month: int) ->
     )
 
 
-def write_curated_full(spark: SparkSession, landed: DataFrame, curated_dir: str) -> DataFrame:
-    """Curate landed records and replace the whole curated table with them."""
-    rows = curate(landed)
+def write_curated_full(spark: SparkSession, landed: DataFrame, curated_dir: str, optional: Collection[str] = ()) -> DataFrame:
+    """Curate landed records and replace the whole curated table with them; ``optional`` columns may be missing."""
+    rows = curate(landed, optional=optional)
     write_curated(rows, curated_dir, overwrite="static")
     return read_curated(spark, curated_dir, rows.schema)

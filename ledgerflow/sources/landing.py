@@ -12,9 +12,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerflow.functions.messages import payload_fields, text_of
 from ledgerflow.schema import LANDING_PARTITIONS, TXN_SCHEMA
-from ledgerflow.workspace import shared_root
+from ledgerflow.sources.versions import live_version, publish_version
 
 
 def padded_partitions(d) -> list:
@@ -35,6 +37,38 @@ def read_landing_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def read_padded_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every landed line as ``value`` with zero-padded text ``year``, ``month``, ``day``, ready to be written again."""
+    parts = [F.lpad(F.col(c).cast("string"), 4 if c == "year" else 2, "0").alias(c) for c in LANDING_PARTITIONS]
+    return spark.read.text(landing_dir).select("value", *parts)
+
+
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write lines with padded partition columns as day folders; only a large day gets several files."""
+    lines.hint("rebalance", *LANDING_PARTITIONS).write.partitionBy(*LANDING_PARTITIONS).text(folder)
+
+
+def landed_schema(spark: SparkSession, landing_dir: str, known: T.StructType = TXN_SCHEMA) -> T.StructType:
+    """``known`` and after it, in name order, every further field that any landed record carries.
+
+    The types of further fields are inferred from all records of the zone.
+    """
+    found = spark.read.option("allowNonNumericNumbers", True).json(landing_dir).schema
+    names = {*known.names, *LANDING_PARTITIONS, "_corrupt_record"}
+    return T.StructType([*known.fields, *(f for f in found.fields if f.name not in names)])
+
+
+def read_landed_records(spark: SparkSession, landing_dir: str, schema: T.StructType = TXN_SCHEMA) -> DataFrame:
+    """Every landed record with the fields of ``schema`` and its day; a bare NaN in a text field is missing.
+
+    Spark's JSON source reads such a NaN as the text ``NaN``, which is a value.
+    """
+    text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    fields = T.StructType([T.StructField(f.name, T.VariantType()) if f.name in text else f for f in schema.fields])
+    rows = read_landing_lines(spark, landing_dir).select(payload_fields("payload", fields).alias("row"), *LANDING_PARTITIONS)
+    return rows.select(*(text_of(F.col("row")[n]).alias(n) if n in text else F.col("row")[n].alias(n) for n in schema.names), *LANDING_PARTITIONS)
+
+
 def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -65,48 +99,24 @@ def register_landing_table(spark: SparkSession, landing_dir: str, table: str, sc
         f"OPTIONS (allowNonNumericNumbers 'true') "
         f"PARTITIONED BY ({', '.join(LANDING_PARTITIONS)}) LOCATION '{landing_dir}'"
     )
-    # A zone written by a streaming file sink is read through the sink's
-    # commit log, which already knows its partitions; only a batch-written
-    # zone needs its partition folders discovered.
+    cols = [f.name for f in schema.fields] + LANDING_PARTITIONS
     if any(c.isPartition for c in spark.catalog.listColumns(table)):
         spark.catalog.recoverPartitions(table)
-    cols = [f.name for f in schema.fields] + LANDING_PARTITIONS
-    return spark.table(table).select(*cols)
+        return spark.table(table).select(*cols)
+    # Over a zone written by a streaming file sink, Spark gives the table a
+    # schema inferred from the records instead of this one.
+    return read_landed_records(spark, landing_dir, schema)
 
 
-def compact_landing(spark: SparkSession, landing_dir: str, target_rows_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrite every day folder of a zone into few files; records are unchanged.
+def compact_landing(spark: SparkSession, table_dir: str) -> str:
+    """Rewrite the many small files of a zone's days into few larger ones; records are unchanged.
 
-    A day gets about ``ceil(rows / target_rows_per_file)`` files.
-    Lines are read as text (no value is re-encoded). The rows of the days to
-    rewrite are checkpointed to the shared checkpoint folder, so the rewrite
-    no longer reads the files it replaces, and written back with dynamic
-    partition overwrite: each of those day folders is replaced as a whole,
-    the others are not touched. A large day is split over several files by a
-    hash of the line, so a hot day is written by several tasks. Returns, per
-    day, the files before, the files wanted and the rows.
+    The zone is a versioned table (see :mod:`ledgerflow.sources.versions`). Its
+    lines are read once and written once, to a new version that then becomes
+    live; the old one stays for its readers until it is cleared. A day becomes
+    one file, or several written by as many tasks once it exceeds
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. Returns the new
+    version's folder.
     """
-    shared_root(spark)
-    parts = [F.lpad(F.col(c).cast("string"), 4 if c == "year" else 2, "0").alias(c) for c in LANDING_PARTITIONS]
-    lines = spark.read.text(landing_dir).select("value", *parts, F.col("_metadata.file_path").alias("_file"))
-    per_day = lines.groupBy(*LANDING_PARTITIONS).agg(
-        F.countDistinct("_file").alias("files"), F.count(F.lit(1)).alias("rows")
-    ).withColumn("wanted", F.greatest(F.lit(1), F.ceil(F.col("rows") / target_rows_per_file)))
-    per_day = per_day.checkpoint()  # the files it counts are about to go
-    todo = per_day.select(*LANDING_PARTITIONS, "wanted")
-    # One row per day folder: bounded by the days the zone covers.
-    frozen = (
-        lines.join(F.broadcast(todo), LANDING_PARTITIONS)
-        .withColumn("_part", F.pmod(F.xxhash64("value"), F.col("wanted")))
-        .drop("_file", "wanted")
-        .checkpoint(eager=True)
-    )
-    (
-        frozen.repartition(*LANDING_PARTITIONS, "_part")
-        .select("value", *LANDING_PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*LANDING_PARTITIONS)
-        .text(landing_dir)
-    )
-    return per_day.select(*[F.col(c).cast("int").alias(c) for c in LANDING_PARTITIONS], "files", "wanted", "rows")
+    lines = read_padded_lines(spark, live_version(spark, table_dir))
+    return publish_version(spark, table_dir, lambda folder: write_lines(lines, folder))

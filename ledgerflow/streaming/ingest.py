@@ -46,20 +46,21 @@ def classify(messages: DataFrame) -> DataFrame:
     )
 
 
-def landed_lines(classified: DataFrame, files_per_day: int = 1) -> DataFrame:
+def landed_lines(classified: DataFrame, one_file_per_day: bool = False) -> DataFrame:
     """Accepted payloads as one-line JSON text with zero-padded day partition columns.
 
-    Rows are clustered by day before the sink, so each micro-batch writes one
-    file per day it touches (``files_per_day`` files, split by a hash of the
-    payload, when a single day is too large for one writer).
+    Each micro-batch is cut into ranges of equal size over days and lines, so
+    that a day with most of the messages is written by several tasks while many
+    small days share one. With ``one_file_per_day`` a micro-batch writes one
+    file for each day it touches, however large.
     """
     lines = classified.where(F.col("reason").isNull()).select(
         F.regexp_replace("payload", "[\r\n]", " ").alias("value"),
         *padded_partitions("landing_date"),
     )
-    if files_per_day > 1:
-        return lines.repartition(*LANDING_PARTITIONS, F.pmod(F.xxhash64("value"), F.lit(files_per_day)))
-    return lines.repartition(*LANDING_PARTITIONS)
+    if one_file_per_day:
+        return lines.repartition(*LANDING_PARTITIONS)
+    return lines.repartitionByRange(*LANDING_PARTITIONS, F.xxhash64("value"))
 
 
 def rejected(classified: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def start_ingest(
     rejects_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    files_per_day: int = 1,
+    one_file_per_day: bool = False,
 ) -> IngestQueries:
     """Start the two ingest queries on a streaming DataFrame of messages.
 
@@ -104,7 +105,7 @@ def start_ingest(
         return writer.trigger(processingTime=processing_time or "1 minute")
 
     landed_q = trigger(
-        landed_lines(classified, files_per_day)
+        landed_lines(classified, one_file_per_day)
         .writeStream.format("text")
         .outputMode("append")
         .partitionBy(*LANDING_PARTITIONS)
@@ -119,9 +120,9 @@ def start_ingest(
     return IngestQueries(landed_q, rejects_q)
 
 
-def run_ingest(messages: DataFrame, landing_dir: str, rejects_dir: str, files_per_day: int = 1) -> None:
+def run_ingest(messages: DataFrame, landing_dir: str, rejects_dir: str, one_file_per_day: bool = False) -> None:
     """Ingest everything currently in the topic and wait for both queries to finish."""
-    queries = start_ingest(messages, landing_dir, rejects_dir, available_now=True, files_per_day=files_per_day)
+    queries = start_ingest(messages, landing_dir, rejects_dir, available_now=True, one_file_per_day=one_file_per_day)
     try:
         queries.await_termination()
     except Exception:

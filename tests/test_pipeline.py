@@ -144,16 +144,25 @@ def test_stage_row_counts_reconcile(spark, tables_dir):
     assert 0 < got[("curated", "")] <= got[("landed", "")]
 
 
-def test_split_landing_days_keep_the_same_rows(spark, small_dir, tmp_path):
-    from ledgerflow.sources.tables import raw
-
-    one = pipeline.run_pipeline(spark, raw(spark, small_dir), str(tmp_path / "one"))
-    split = pipeline.run_pipeline(spark, raw(spark, small_dir), str(tmp_path / "split"), files_per_day=3)
-    assert one.exceptAll(split).count() == 0 and split.exceptAll(one).count() == 0
-    files = spark.read.text(str(tmp_path / "split" / "landing")).select(
-        "year", "month", "day", F.col("_metadata.file_name").alias("f")
-    ).groupBy("year", "month", "day").agg(F.countDistinct("f").alias("n"))
-    assert files.agg(F.max("n")).first()[0] <= 3
+def test_a_hot_day_is_written_by_several_tasks(spark, tmp_path):
+    """Messages made up for the test, nearly all of one day."""
+    from ledgerflow.schema import PUBLISHED_SCHEMA
+    from ledgerflow.sources.landing import read_landing_lines
+    from ledgerflow.sources.topic import read_topic_stream
+    from ledgerflow.streaming.ingest import run_ingest
+
+    day = F.when(F.col("id") < 4000, "2024-01-05").otherwise("2023-12-31")
+    value = F.encode(F.to_json(F.struct(day.alias("Transaction_Date"), F.col("id").alias("n"))), "UTF-8")
+    spark.range(4010).select(F.col("id").cast("string").alias("key"), value.alias("value")).write.parquet(str(tmp_path / "topic"))
+    # So few rows would otherwise be joined into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        run_ingest(read_topic_stream(spark, str(tmp_path / "topic"), PUBLISHED_SCHEMA), str(tmp_path / "landing"), str(tmp_path / "rejects"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert read_landing_lines(spark, str(tmp_path / "landing")).groupBy("day").count().orderBy("day").collect() == [(5, 4000), (31, 10)]
+    files = {d: len(list((tmp_path / "landing").glob(f"*/*/day={d}/*.txt"))) for d in ("05", "31")}
+    assert files["05"] > 2 and files["31"] <= 2
 
 
 def test_further_fields_reach_the_curated_table(spark, tmp_path):
