@@ -182,6 +182,30 @@ FROM sales GROUP BY 1
 """)
 
 
+def sales_cube(sales: DataFrame) -> DataFrame:
+    """Sales, revenue and distinct customers for every choice of month, category, city and payment method.
+
+    A dimension that is not chosen is null. Sales are first added up per
+    customer and combination, so what is multiplied for the subtotals is no
+    longer single sales; city spellings are unified as in :func:`city_revenue`.
+    """
+    written = sales.groupBy(
+        F.trunc("sale_date", "month").alias("sale_month"), category_key("Category").alias("category"), "Ship_City", "Payment_Method", "Customer_ID"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("Revenue").alias("amount"))
+    unified = written.join(city_spellings(written), "Ship_City")
+    return unified.cube("sale_month", "category", "city", "Payment_Method").agg(
+        F.sum("n").alias("sales"), F.sum("amount").alias("revenue"), F.countDistinct("Customer_ID").alias("customers")
+    )
+
+
+SALES_CUBE_SQL = _with_sales("""
+, placed AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS sale_month, lower(trim(Category)) AS category,
+                    trim(nfc_normalize(Ship_City), ' \t\n\r\f\v') AS city, Payment_Method, Revenue, Customer_ID FROM sales)
+SELECT sale_month, category, city, Payment_Method, count(*) AS sales, sum(Revenue) AS revenue, count(DISTINCT Customer_ID) AS customers
+FROM placed GROUP BY CUBE (sale_month, category, city, Payment_Method) HAVING count(*) > 0
+""")
+
+
 def refunds_monthly(sales: DataFrame) -> DataFrame:
     """Per month: sales, refunds (negative revenue), refund total and refund rate."""
     refund = F.col("Revenue") < 0

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import cleaning, curation, customers, events, inbound, quality, revenue, sketches, timeseries
+from ledgerflow.operators import cleaning, curation, customers, events, inbound, products, quality, revenue, sketches, timeseries
 from ledgerflow.sources.tables import landed, messages, raw
 
 
@@ -298,6 +298,36 @@ def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inbound.arrival_delay_profile(messages(spark, tables_dir))
 
 
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's sales and revenue at its close and now."""
+    return inbound.month_close_restatement(messages(spark, tables_dir))
+
+
+def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and kinds of value in the message payloads."""
+    return inbound.payload_field_inventory(messages(spark, tables_dir))
+
+
+def also_bought_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products that most customers of each product also bought."""
+    return products.also_bought(_sales(spark, tables_dir))
+
+
+def fill_product_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records with missing product names and categories restored."""
+    return products.fill_product_details(landed(spark, tables_dir))
+
+
+def customer_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known about each sale's customer before its day."""
+    return customers.history_features(_sales(spark, tables_dir))
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by month, category, city and payment method, with every subtotal."""
+    return revenue.sales_cube(_sales(spark, tables_dir))
+
+
 # Reference SQL (DuckDB): a message decodes to its row, NaN coming back null.
 MESSAGE_ROUNDTRIP_SQL = """
 SELECT Transaction_ID AS key, Transaction_ID, Customer_ID, Product_ID, Product_Name, Category, Units_Sold,

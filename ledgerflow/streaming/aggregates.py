@@ -90,6 +90,31 @@ def customer_totals(messages: DataFrame) -> DataFrame:
     )
 
 
+def spending_profiles(landed: DataFrame, least_values: int = 10) -> DataFrame:
+    """``Customer_ID, mean_revenue, std_revenue`` of customers with enough purchases, not all of one amount."""
+    amounts = landed.distinct().where(F.col("Customer_ID").isNotNull() & F.col("Revenue").isNotNull() & ~F.isnan("Revenue"))
+    profiles = amounts.groupBy("Customer_ID").agg(
+        F.avg("Revenue").alias("mean_revenue"),
+        F.stddev_pop("Revenue").alias("std_revenue"),
+        ((F.count("Revenue") >= least_values) & (F.min("Revenue") < F.max("Revenue"))).alias("telling"),
+    )
+    return profiles.where("telling").drop("telling")
+
+
+def unusual_purchases(messages: DataFrame, profiles: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Accepted purchases far above what their customer usually spends, resends ignored.
+
+    ``profiles`` is a table (see :func:`spending_profiles`) that the stream is joined with. Only what
+    is found is kept as state, one row for each distinct message.
+    """
+    bought = _accepted(messages).select(
+        "seq", message_fingerprint().alias("fingerprint"), integer_field("payload", "Customer_ID").alias("Customer_ID"), finite_double("payload", "Revenue").alias("Revenue")
+    )
+    found = bought.join(profiles, "Customer_ID").where(F.col("Revenue") > F.col("mean_revenue") + deviations * F.col("std_revenue"))
+    values = ["Customer_ID", "Revenue", "mean_revenue", "std_revenue"]
+    return found.groupBy("fingerprint").agg(F.min("seq").alias("seq"), *(F.first(c).alias(c) for c in values))
+
+
 def run_update_query(aggregate: DataFrame, out_dir: str, keys: list[str], available_now: bool = True,
                      processing_time: str | None = None):
     """Run an update-mode aggregate, merging each batch's changed rows into ``out_dir/table`` by ``keys``."""

@@ -2,8 +2,9 @@
 
 import pytest
 
-from ledgerflow.operators import cleaning, revenue
+from ledgerflow.operators import cleaning, customers, products, revenue
 from ledgerflow.plans import reports
+from ledgerflow.sources.tables import landed
 from tests.compare import check_query
 from tests.conftest import duck
 
@@ -17,6 +18,10 @@ CASES = [
     ("payment_method_share_monthly", revenue.PAYMENT_METHOD_SHARE_MONTHLY_SQL),
     ("city_revenue", revenue.CITY_REVENUE_SQL),
     ("refunds_monthly", revenue.REFUNDS_MONTHLY_SQL),
+    ("sales_cube", revenue.SALES_CUBE_SQL),
+    ("also_bought_products", products.ALSO_BOUGHT_SQL),
+    ("fill_product_details", products.FILL_PRODUCT_DETAILS_SQL),
+    ("customer_history_features", customers.HISTORY_FEATURES_SQL),
     ("dedup_exact_rows", cleaning.DEDUP_EXACT_ROWS_SQL),
     ("drop_incomplete_rows", cleaning.DROP_INCOMPLETE_ROWS_SQL),
 ]
@@ -38,3 +43,9 @@ def test_filter_not_null(spark, tables_dir):
 )
 def test_round_trips(spark, tables_dir, name, sql):
     check_query(getattr(reports, name)(spark, tables_dir), duck(tables_dir), sql, rel=0, abs_=0)
+
+
+@pytest.mark.parametrize("large_basket", [1, 3, 100])
+def test_large_baskets_change_no_suggestion(spark, tables_dir, large_basket):
+    sales = cleaning.sales(landed(spark, tables_dir))
+    check_query(products.also_bought(sales, large_basket=large_basket), duck(tables_dir), products.ALSO_BOUGHT_SQL)
