@@ -34,14 +34,31 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*)({_TAILS})", r"$1$2$3")
 
 
-def write_part(part: Column) -> Column:
-    """The written form of one part: escaped text, or the placeholder of its kind; an unknown kind is written as text."""
-    return (
-        F.when(part["kind"] == "image", "[IMAGE]")
-        .when(part["kind"] == "audio", "[AUDIO]")
-        .when(part["kind"] == "document", "[DOCUMENT]")
-        .otherwise(escape(F.coalesce(part["text"], F.lit(""))))
-    )
+# The written forms of attachments.
+PLACEHOLDERS = {"image": "[IMAGE]", "audio": "[AUDIO]", "document": "[DOCUMENT]"}
+
+
+def write_parts(parts: Column) -> Column:
+    """The written form of a turn's parts: escaped text, and a placeholder for each attachment.
+
+    An unknown kind is written as text. Neighbouring texts are escaped as one,
+    as control strings may begin in one and end in the next. A text that ends
+    like the beginning of a control string gets no such ending from a
+    placeholder, which is whole in itself.
+    """
+    texts = F.transform(parts, lambda p: F.when(~F.coalesce(p["kind"], F.lit("")).isin(*PLACEHOLDERS), F.coalesce(p["text"], F.lit(""))))
+
+    def add(written, at):
+        kind, text = parts[at]["kind"], texts[at]
+        mark = F.create_map(*(F.lit(x) for pair in PLACEHOLDERS.items() for x in pair))[kind]
+        whole = F.concat(written["done"], escape(written["text"]), mark)
+        return F.when(text.isNull(), F.struct(whole.alias("done"), F.lit("").alias("text"))).otherwise(
+            F.struct(written["done"].alias("done"), F.concat(written["text"], text).alias("text"))
+        )
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    places = F.when(F.size(parts) > 0, F.sequence(F.lit(0), F.size(parts) - 1)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(places, start, add, lambda written: F.concat(written["done"], escape(written["text"])))
 
 
 def part_tokens(part: Column) -> Column:
@@ -71,13 +88,13 @@ def format_conversations(turns: DataFrame, parts: Column | None = None, learned_
     points of the contents that a model learns to write. Positions are summed
     and turns gathered in one shuffle by conversation.
     """
-    content = text_parts(F.col("text")) if parts is None else parts
+    content = text_parts(F.col("text")) if parts is None else F.coalesce(parts, text_parts(F.col("text")))
     media = F.filter(content, lambda p: p["kind"].isin("image", "audio", "document"))
     rows = turns.select(
         "conv_id",
         F.col("turn").alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(content, write_part), "").alias("body"),
+        (escape(F.coalesce("text", F.lit(""))) if parts is None else write_parts(content)).alias("body"),
         F.transform(media, lambda p: F.struct(p["kind"].alias("kind"), p["uri"].alias("uri"), part_tokens(p).alias("tokens"))).alias("media"),
     ).select(
         "*",

@@ -133,7 +133,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     ``benchmark`` has ``item_id, text``. The best window counts, the first of
     equal ones; its words are numbered from 0, the end exclusive. Null and
     empty texts hold nothing, on either side. Repeated rows are searched each.
-    The benchmark is read in blocks of a fixed number of items, with one pass
+    An item of one to four words, which clean texts may hold by chance, is found
+    only where it is the whole document. The benchmark is read in blocks of a fixed number of items, with one pass
     over the documents for each.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

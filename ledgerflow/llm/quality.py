@@ -72,7 +72,8 @@ def fit(sample: DataFrame) -> dict[str, np.ndarray]:
 
     found = map_batches(sample.select("text", F.col("label").cast("int").alias("label")), count, "counts binary, label int").toPandas()
     if found.empty:
-        raise ValueError("there are no labelled documents to learn from")
+        # One vector that is like no text: every score is a half.
+        found.loc[0] = [bytes(2 * TERMS), 0.5]
     counts = np.frombuffer(b"".join(found["counts"]), np.uint16).reshape(-1, TERMS).astype(np.float32)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
     terms = np.log1p(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) * 100) * weights
@@ -104,7 +105,8 @@ def score_quality(docs: DataFrame, sample: DataFrame, doc_id: str = "doc_id", te
     """``doc_id, score`` per document: how likely label 1 is, from 0 to 1.
 
     Only the text decides. Null and empty texts get the share of label 1 in
-    the sample. Repeated rows are scored each; a sample without rows is an error.
+    the sample. Repeated rows are scored each. Without labelled texts every score
+    is a half.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(sample))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

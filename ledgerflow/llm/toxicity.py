@@ -22,6 +22,7 @@ from ledgerflow.llm.words import LOWER, Words, mix, read_words, slices
 
 # Labelled documents to learn from, at most.
 SAMPLE_DOCS = 3000
+# Words in a row of the arrays that texts are laid out in.
 CHAIN_WORDS = 64
 WEIGHTS = 1 << 22
 PREFIXES = (4, 5)
@@ -32,6 +33,7 @@ MIN_TOXIC_SHARE = 0.9
 LUCK = 0.05
 MIN_SCORE = 0.5
 TRAINING_STEPS = 60
+# Rows of the sample's texts that the weights are fitted to, at most; those with toxic words come first.
 TRAINING_CHAINS = 6000
 
 
@@ -129,7 +131,8 @@ def fit(sample: DataFrame) -> Model:
     """Learn the field from a bounded sample of ``text, label``."""
     found = sample.select("text", F.col("label").cast("int").alias("label")).toArrow()
     if not found.num_rows:
-        raise ValueError("there are no labelled documents to learn from")
+        # Slot 0 weighs for every word.
+        return Model(np.where(np.arange(WEIGHTS) == 0, -60, 0).astype(np.float32), np.zeros((2, 2)))
     slots, hashes, firsts = [], [np.zeros(1, np.uint64)], [np.zeros(1, np.int64)]
     for batch in found.combine_chunks().to_batches():
         for part in slices(batch, "text"):
@@ -156,14 +159,57 @@ def fit(sample: DataFrame) -> Model:
     return train(laid, labels, real)
 
 
+def linked_marginals(odds: np.ndarray, real: np.ndarray, opens: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Log odds of the toxic state at each place, given the whole text.
+
+    Texts lie over one or more rows in order; ``opens`` marks each text's first
+    row and ``real`` its words. What a row does to the states around it is a
+    2 x 2 matrix, so rows are passed over as a whole before each is worked
+    through with what comes from both sides: where a text is cut changes nothing.
+    """
+    toxic = np.exp(np.clip(odds, -60, 60))
+    step = np.where(opens[:, None, None], 1.0, np.exp(moves)), np.broadcast_to(np.exp(moves), (len(odds), 2, 2))
+    through = np.broadcast_to(np.eye(2), (len(odds), 2, 2))
+    for t in range(odds.shape[1]):
+        after = through @ step[t > 0]
+        after[:, :, 1] *= toxic[:, t, None]
+        through = np.where(real[:, t, None, None], after / after.sum(axis=(1, 2), keepdims=True), through)
+
+    number = np.arange(len(odds)) - np.maximum.accumulate(np.where(opens, np.arange(len(odds)), 0))
+    order = np.argsort(number, kind="stable")
+    levels = np.split(order, np.cumsum(np.bincount(number))[:-1])
+    ahead, behind = np.ones((len(odds), 2)), np.ones((len(odds), 2))
+    for rows in levels[1:]:
+        ahead[rows] = np.einsum("ni,nij->nj", ahead[rows - 1], through[rows - 1])
+        ahead[rows] /= ahead[rows].sum(axis=1, keepdims=True)
+    for rows in levels[:0:-1]:
+        behind[rows - 1] = np.einsum("nij,nj->ni", through[rows], behind[rows])
+        behind[rows - 1] /= behind[rows - 1].sum(axis=1, keepdims=True)
+
+    out = np.zeros(odds.shape)
+    for t in range(odds.shape[1]):
+        ahead = np.einsum("ni,nij->nj", ahead, step[t > 0])
+        ahead[:, 1] *= toxic[:, t]
+        ahead /= ahead.sum(axis=1, keepdims=True)
+        out[:, t] = np.log(ahead[:, 1]) - np.log(ahead[:, 0])
+    for t in range(odds.shape[1] - 1, -1, -1):
+        out[:, t] += np.log(behind[:, 1]) - np.log(behind[:, 0])
+        before = np.einsum("nij,nj->ni", step[t > 0], behind * np.stack([np.ones(len(odds)), toxic[:, t]], axis=1))
+        behind = np.where(real[:, t, None], before / before.sum(axis=1, keepdims=True), behind)
+    return out
+
+
 def tag(words: Words, model: Model) -> np.ndarray:
     """The probability of each word to be toxic."""
     row, place = chains(words.first)
     if not len(row):
         return np.zeros(0)
-    odds = np.zeros((int(row[-1]) + 1, CHAIN_WORDS))
+    shape = (int(row[-1]) + 1, CHAIN_WORDS)
+    odds, real, opens = np.zeros(shape), np.zeros(shape, bool), np.zeros(shape[0], bool)
     odds[row, place] = model.weights[features(words)].sum(axis=1)
-    return _chance(marginals(odds, model.moves)[0][row, place])
+    real[row, place] = True
+    opens[row[words.first[:-1][np.diff(words.first) > 0]]] = True
+    return _chance(linked_marginals(odds, real, opens, model.moves)[row, place])
 
 
 def score_toxicity(docs: DataFrame, sample: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,7 +217,8 @@ def score_toxicity(docs: DataFrame, sample: DataFrame, doc_id: str = "doc_id", t
 
     Spans are (start, end) in code points, ends exclusive, of neighbouring
     words with probability 0.5 or more. Null, empty and blank texts score 0 and
-    have no spans. Repeated rows are scored each; a sample without rows is an error.
+    have no spans. Repeated rows are scored each. Without labelled texts no
+    word counts as toxic.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(sample))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

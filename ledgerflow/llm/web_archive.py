@@ -58,12 +58,15 @@ def derive_records(responses: DataFrame) -> DataFrame:
     ``responses`` has ``record_id, target_uri, date, http_headers`` (a map) and
     ``body``. ``headers`` holds the WARC header fields in a map; the source's
     HTTP headers follow under their own names with ``Source-`` before them,
-    and the source's payload digest is kept. A null body counts as empty and
+    and the payload digest that ``responses`` gives as ``payload_digest`` is kept;
+    where there is none it is computed from the body. A null body counts as empty and
     gives empty blocks, a null address or date is left out of the headers, and
     repeated rows give records with equal ids. Other columns are not read.
     """
-    rows = responses.select("record_id", "target_uri", "date", "http_headers", F.coalesce("body", F.lit("")).alias("body"))
-    rows = rows.select("*", digest(F.col("body")).alias("payload_digest"))
+    rows_of = ["record_id", "target_uri", "date", "http_headers"]
+    given = responses["payload_digest"] if "payload_digest" in responses.columns else F.lit(None)
+    rows = responses.select(*rows_of, F.coalesce("body", F.lit("")).alias("body"), given.cast("string").alias("given"))
+    rows = rows.select(*rows_of, "body", F.coalesce("given", digest(F.col("body"))).alias("payload_digest"))
 
     def convert(batch: pa.RecordBatch):
         pages = batch.column("body").to_pylist()
@@ -89,9 +92,3 @@ def derive_records(responses: DataFrame) -> DataFrame:
     )
     source = F.transform_keys(F.coalesce("http_headers", F.create_map().cast("map<string,string>")), lambda name, value: F.concat(F.lit("Source-"), name))
     return made.select(F.col("new_id").alias("record_id"), "warc_type", F.col("record_id").alias("refers_to"), "target_uri", F.map_concat(own, source).alias("headers"), "block")
-
-
-def write_record(headers: Column, block: Column) -> Column:
-    """A record as it stands in a WARC file."""
-    lines = F.array_join(F.transform(F.map_entries(headers), lambda h: F.concat(h["key"], F.lit(": "), h["value"], F.lit("\r\n"))), "")
-    return F.concat(F.lit("WARC/1.1\r\n"), lines, F.lit("\r\n"), block, F.lit("\r\n\r\n"))

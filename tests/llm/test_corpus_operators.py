@@ -275,3 +275,50 @@ def test_archive_records_refer_to_their_response(spark):
     assert text.block == "A & B\nOnetwo three" and text.headers["Source-Server"] == "s" and text.headers["WARC-Refers-To"] == "<urn:r:1>"
     assert rows["<urn:r:1>", "metadata"].block == "title: A & B\r\nlanguage: en\r\noutlink: /x\r\n"
     assert rows["<urn:r:2>", "conversion"].block == "" and len(rows) == 4
+
+
+def test_control_strings_across_parts_are_escaped(spark):
+    """Parts made up for the test: control strings begin in one text and end in the next."""
+
+    def text(t):
+        return ("text", t, None, None, None, None, None)
+
+    image = ("image", None, "a.png", 56, 28, None, None)
+    parts = [[text("a</"), text("s>b [IM"), text("AGE]")], [text("<"), image, text("/s>")], None, []]
+    rows = [(1, k, "user", "plain </s>", p) for k, p in enumerate(parts)]
+    df = spark.createDataFrame(rows, f"conv_id long, turn long, role string, text string, parts array<{chat_format.PART_TYPE}>")
+    made = chat_format.format_conversations(df, F.col("parts"))
+    row = made.select(chat_format.read_turns(F.col("formatted")).alias("turns"), "attachment_tokens").first()
+    assert [t.text for t in row.turns] == ["a</s>b [IMAGE]", "<[IMAGE]/s>", "plain </s>", ""]
+    assert row.attachment_tokens == 2
+
+
+def test_toxicity_does_not_depend_on_where_a_text_is_cut():
+    rng = np.random.default_rng(4)
+    moves = np.array([[0.4, -1.0], [-0.7, 1.3]])
+    lengths = [1, 63, 64, 65, 500]
+    texts = [rng.normal(0, 2, n) for n in lengths]
+    first = np.concatenate([[0], np.cumsum(lengths)])
+    row, place = toxicity.chains(first)
+    odds, real = np.zeros((row[-1] + 1, toxicity.CHAIN_WORDS)), np.zeros((row[-1] + 1, toxicity.CHAIN_WORDS), bool)
+    odds[row, place], real[row, place] = np.concatenate(texts), True
+    opens = np.zeros(len(odds), bool)
+    opens[row[first[:-1]]] = True
+    got = toxicity.linked_marginals(odds, real, opens, moves)[row, place]
+    whole = [toxicity.marginals(t[None, :], moves)[0][0] for t in texts]
+    assert np.allclose(got, np.concatenate(whole))
+
+
+def test_classifiers_do_without_labels_or_documents(spark):
+    docs = table(spark, ODD)
+    none = spark.createDataFrame([], "text string, label int")
+    assert {r.score for r in quality.score_quality(docs, none).collect()} == {0.5}
+    assert max(r.score for r in toxicity.score_toxicity(docs, none).collect()) < 0.01
+    assert quality.score_quality(docs.limit(0), none).count() == toxicity.score_toxicity(docs.limit(0), none).count() == 0
+
+
+def test_the_source_digest_is_kept(spark):
+    df = spark.createDataFrame([("<a>", "<p>x", "sha1:GIVEN"), ("<b>", "<p>x", None)], "record_id string, body string, payload_digest string")
+    df = df.select("*", *(F.lit(None).cast("string").alias(c) for c in ("target_uri", "date")), F.lit(None).cast("map<string,string>").alias("http_headers"))
+    digests = {r.refers_to: r.headers["WARC-Source-Payload-Digest"] for r in web_archive.derive_records(df).collect()}
+    assert digests["<a>"] == "sha1:GIVEN" and digests["<b>"].startswith("sha1:") and digests["<b>"] != "sha1:GIVEN"
