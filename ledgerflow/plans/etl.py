@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.operators.curation import curate
 from ledgerflow.schema import TXN_SCHEMA
-from ledgerflow.sources.curated import partition_sizes, read_curated, read_month, write_curated
+from ledgerflow.sources.curated import compare_months, partition_sizes, read_curated, read_month, write_curated
 from ledgerflow.sources.landing import landed_schema, read_landed_records, register_landing_table
 from ledgerflow.sources.tables import landed
-from ledgerflow.workspace import new_folder
+from ledgerflow.sources.versions import live_version, publish_version
+from ledgerflow.workspace import new_folder, shared_root
 
 
 def rebuild_curated(
@@ -39,6 +40,25 @@ def rebuild_from_table(spark: SparkSession, table: str, curated_dir: str) -> Dat
     return write_curated_full(spark, spark.table(table), curated_dir)
 
 
+def checked_rebuild(spark: SparkSession, landed: DataFrame, curated_table: str) -> DataFrame:
+    """Curate ``landed`` beside the live table, and make it live only if no month loses a row.
+
+    ``curated_table`` is a versioned table (see :mod:`ledgerflow.sources.versions`).
+    Returns the comparison of both, one row per year and month.
+    """
+    shared_root(spark)
+    live = read_curated(spark, live_version(spark, curated_table))
+    found = []
+
+    def write(folder):
+        write_curated(curate(landed), folder)
+        found.append(compare_months(live, read_curated(spark, folder)).checkpoint())
+        return found[0].where("removed > 0").isEmpty()
+
+    publish_version(spark, curated_table, write)
+    return found[0]
+
+
 def refresh_months(spark: SparkSession, landed: DataFrame, curated_dir: str) -> DataFrame:
     """Curate new landed records and replace only the (year, month) partitions they hold."""
     write_curated(curate(landed), curated_dir, overwrite="dynamic")

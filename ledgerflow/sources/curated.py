@@ -62,6 +62,26 @@ def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
     return files.groupBy("year", "month").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
 
 
+def compare_months(live: DataFrame, new: DataFrame) -> DataFrame:
+    """How a new curated table differs from the live one, per year and month.
+
+    ``added`` and ``removed`` are rows that only one of the two has, compared
+    over all columns with copies counted. Copies collapse before the shuffle.
+    """
+    columns = live.columns
+    both = live.withColumn("_live", F.lit(1)).withColumn("_new", F.lit(0)).unionByName(new.select(*columns, F.lit(0).alias("_live"), F.lit(1).alias("_new")))
+    rows = both.groupBy(*columns).agg(F.sum("_live").alias("_live"), F.sum("_new").alias("_new"))
+    more = F.col("_new") - F.col("_live")
+    return rows.groupBy(*CURATED_PARTITIONS).agg(
+        F.sum("_live").alias("live_rows"),
+        F.sum("_new").alias("new_rows"),
+        F.sum(F.greatest(more, F.lit(0))).alias("added"),
+        F.sum(F.greatest(-more, F.lit(0))).alias("removed"),
+        F.sum(F.col("_live") * F.col("Revenue")).alias("live_revenue"),
+        F.sum(F.col("_new") * F.col("Revenue")).alias("new_revenue"),
+    )
+
+
 def read_month(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
     """One month of the curated table; the partition filter prunes every other month's folder."""
     return read_curated(spark, path).where((F.col("year") == year) & (F.col("month") == month))

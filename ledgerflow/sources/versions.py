@@ -40,15 +40,18 @@ def live_version(spark: SparkSession, table_dir: str) -> str:
         entry.close()
 
 
-def publish_version(spark: SparkSession, table_dir: str, write: Callable[[str], None]) -> str:
+def publish_version(spark: SparkSession, table_dir: str, write: Callable[[str], bool | None]) -> str | None:
     """Have ``write(folder)`` write the next version, make it live and return its folder.
 
-    Fails, publishing nothing, if another version was published meanwhile.
+    Where ``write`` returns false, the live version stays and nothing is
+    returned. Fails, publishing nothing, if another version was published
+    meanwhile.
     """
     fs, path = _paths(spark, table_dir)
     number = f"{len(_entries(spark, table_dir)) + 1:010d}"
     name = f"version-{uuid.uuid4().hex}"
-    write(f"{table_dir}/{name}")
+    if write(f"{table_dir}/{name}") is False:
+        return None
     fs.mkdirs(path(f"{table_dir}/_log"))
     draft = path(f"{table_dir}/_draft-{name}")
     entry = fs.create(draft, False)

@@ -93,3 +93,20 @@ def test_only_one_of_two_writers_publishes(spark):
     assert spark.read.parquet(live_version(spark, table)).count() == 3
     with pytest.raises(FileNotFoundError):
         live_version(spark, new_folder(spark, "versions-test"))
+
+
+def test_a_rebuild_goes_live_only_if_no_month_loses_rows(spark, small_dir):
+    from ledgerflow.operators.curation import curate
+    from ledgerflow.plans.etl import checked_rebuild
+    from ledgerflow.sources.curated import write_curated
+    from ledgerflow.sources.tables import landed
+
+    rows = landed(spark, small_dir)
+    table = new_folder(spark, "versions-test")
+    first = publish_version(spark, table, lambda folder: write_curated(curate(rows.where("day <= 15")), folder))
+    refused = checked_rebuild(spark, rows.where("day > 10"), table)
+    assert refused.where("removed > 0").count() and live_version(spark, table) == first
+    accepted = checked_rebuild(spark, rows, table)
+    assert not accepted.where("removed > 0").count() and live_version(spark, table) != first
+    assert accepted.where("new_rows <> live_rows + added - removed").isEmpty()
+    assert spark.read.parquet(live_version(spark, table)).count() == curate(rows).count()
