@@ -78,6 +78,35 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def number_value(value: Column) -> Column:
+    """A JSON value as a double when it is a finite number; null otherwise."""
+    number = F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
+    return let(number, lambda v: F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v))
+
+
+def json_items(text: Column | str) -> Column:
+    """The objects of a text that is one JSON value: those directly in a list, or the object itself.
+
+    Each is a map from field name to value, and null in place of a list's other
+    items. Null when the text is anything else.
+    """
+    text = _col(text)
+    fields = "map<string,variant>"
+
+    def is_object(value):
+        return F.schema_of_variant(value).startswith("OBJECT")
+
+    def items(value):
+        listed = F.when(F.schema_of_variant(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+        return F.transform(F.when(is_object(value), F.array(value)).otherwise(listed), lambda v: F.when(is_object(v), F.try_variant_get(v, "$", fields)))
+
+    def sealed(found):
+        seal = F.try_variant_get(F.get(found, F.lit(1)), "$._end", "string")
+        return F.when((F.size(found) == 2) & (seal == F.md5(text)), F.get(found, F.lit(0)))
+
+    return let(let(payload_fields(_sealed(text), "array<variant>"), sealed), items)
+
+
 def text_of(value: Column) -> Column:
     """A JSON value as text, whatever its kind; null for null and bare NaN."""
     return F.when(F.schema_of_variant(value) != "DOUBLE", F.try_variant_get(value, "$", "string")).otherwise(

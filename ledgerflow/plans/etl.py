@@ -1,20 +1,29 @@
-"""ETL: curate the landing zone into the year/month partitioned Parquet table."""
+"""ETL: curate the landing zone into the year/month partitioned Parquet table.
+
+The curated table is versioned (see :mod:`ledgerflow.sources.versions`): each job
+writes new files and switches to them, and a failed job changes nothing.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.curation import curate
-from ledgerflow.schema import TXN_SCHEMA
-from ledgerflow.sources.curated import compare_months, partition_sizes, read_curated, read_month, write_curated
-from ledgerflow.sources.landing import landed_schema, read_landed_records, register_landing_table
+from ledgerflow.schema import LANDING_PARTITIONS, TXN_SCHEMA
+from ledgerflow.functions.rows import row_digest
+from ledgerflow.sources.curated import compare_months, partition_sizes, put_months, read_all, read_curated, read_month, replace_curated, write_curated
+from ledgerflow.sources.landing import landed_records, landed_schema, read_landed_records, register_landing_table
 from ledgerflow.sources.tables import landed
-from ledgerflow.sources.versions import live_version, publish_version
+from ledgerflow.sources.versions import live_folders, live_version, publish_version
 from ledgerflow.workspace import new_folder, shared_root
 
+# The column that holds the digest of a curated row's landed record.
+SOURCE = "_source"
+
 
 def rebuild_curated(
     spark: SparkSession, landing_dir: str, curated_dir: str, table: str, schema: StructType | None = None
@@ -59,9 +68,38 @@ def checked_rebuild(spark: SparkSession, landed: DataFrame, curated_table: str)
     return found[0]
 
 
+def update_curated(spark: SparkSession, landing_dir: str, curated_table: str) -> DataFrame:
+    """Add what landed since the last run to the curated table, and return the table.
+
+    Files are taken once each, as a stream whose checkpoint lies in the table's
+    folder, so the cost follows the new files. Each curated row keeps a digest
+    of the landed record it came from; a record that landed again, in whatever
+    run, is found by it among the months that the new files touch and adds
+    nothing. The result is that of a full rebuild, and files written before stay
+    as they are. The zone may only grow, and the table is kept by this job alone.
+    """
+    shared_root(spark)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        landed = landed_records(batch.select(F.col("value").alias("payload"), *LANDING_PARTITIONS))
+        rows = curate(landed.withColumn(SOURCE, row_digest(landed))).checkpoint()
+        if live_folders(spark, curated_table):
+            held = read_all(spark, curated_table)
+            if SOURCE not in held.columns:
+                raise ValueError(f"{curated_table} was written by another job; name a new table")
+            month = F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0))
+            months = [row[0] for row in rows.select(month).distinct().collect()]
+            rows = rows.join(held.where(month.isin(months)).select(SOURCE), SOURCE, "left_anti")
+        put_months(spark, rows, curated_table, append=True)
+
+    stream = spark.readStream.text(landing_dir).writeStream.foreachBatch(add)
+    stream.option("checkpointLocation", f"{curated_table}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return read_curated(spark, curated_table)
+
+
 def refresh_months(spark: SparkSession, landed: DataFrame, curated_dir: str) -> DataFrame:
     """Curate new landed records and replace only the (year, month) partitions they hold."""
-    write_curated(curate(landed), curated_dir, overwrite="dynamic")
+    put_months(spark, curate(landed), curated_dir)
     return read_curated(spark, curated_dir)
 
 
@@ -82,5 +120,5 @@ def month_sales(spark: SparkSession, curated_dir: str, year: int, month: int) ->
 def write_curated_full(spark: SparkSession, landed: DataFrame, curated_dir: str, optional: Collection[str] = ()) -> DataFrame:
     """Curate landed records and replace the whole curated table with them; ``optional`` columns may be missing."""
     rows = curate(landed, optional=optional)
-    write_curated(rows, curated_dir, overwrite="static")
+    replace_curated(spark, rows, curated_dir)
     return read_curated(spark, curated_dir, rows.schema)

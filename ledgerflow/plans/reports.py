@@ -313,6 +313,11 @@ def also_bought_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.also_bought(_sales(spark, tables_dir))
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five products for each customer that customers with the same purchases bought."""
+    return products.recommend(_sales(spark, tables_dir))
+
+
 def fill_product_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records with missing product names and categories restored."""
     return products.fill_product_details(landed(spark, tables_dir))

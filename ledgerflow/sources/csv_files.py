@@ -113,16 +113,18 @@ def read_csv_by_header(
     return rows.select(*cells)
 
 
-def write_csv(df: DataFrame, folder: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, folder: str, single_file: bool = False, append: bool = False) -> None:
     """Write ``df`` as CSV files with a header, keeping outer spaces, quoting as the exports do.
 
+    ``folder`` must not exist yet, unless ``append`` adds files to it.
+
     Timestamps are written as ``yyyy-MM-dd HH:mm:ss``. With ``single_file``
     the rows are written by one task in their current order (for an ordered
     export); otherwise each task writes its own part file.
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode(mode)
+        out.write.mode("append" if append else "error")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.schema import CURATED_PARTITIONS
+from ledgerflow.sources.versions import live_folders, publish_partitions, publish_version, read_live
 
 CURATED_SCHEMA = T.StructType(
     [
@@ -31,34 +32,40 @@ CURATED_SCHEMA = T.StructType(
 )
 
 
-def write_curated(df: DataFrame, path: str, overwrite: str = "static") -> None:
-    """Write curated rows as Parquet partitioned by year and month.
+def write_curated(df: DataFrame, path: str) -> None:
+    """Write curated rows to a new folder as Parquet partitioned by year and month.
 
-    ``overwrite="static"`` replaces the whole table (months absent from ``df``
-    disappear); ``"dynamic"`` replaces only the months present in ``df``.
     Rows without a date go to the null partition. The ``rebalance`` hint lets
     adaptive execution split a large month over several writers while keeping
     each month's files together.
     """
-    if overwrite not in ("static", "dynamic"):
-        raise ValueError("overwrite must be 'static' or 'dynamic'")
-    (
-        df.hint("rebalance", *CURATED_PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", overwrite)
-        .partitionBy(*CURATED_PARTITIONS)
-        .parquet(path)
-    )
+    df.hint("rebalance", *CURATED_PARTITIONS).write.partitionBy(*CURATED_PARTITIONS).parquet(path)
+
+
+def replace_curated(spark: SparkSession, df: DataFrame, table_dir: str) -> None:
+    """Make ``df`` all that the versioned curated table holds."""
+    publish_version(spark, table_dir, lambda folder: write_curated(df, folder))
+
+
+def put_months(spark: SparkSession, df: DataFrame, table_dir: str, append: bool = False) -> bool:
+    """Replace the months that ``df`` holds in the versioned curated table, or add to them; other months stay."""
+    return publish_partitions(spark, table_dir, lambda folder: write_curated(df, folder), len(CURATED_PARTITIONS), append)
+
+
+def read_all(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Every column of a versioned curated table, or of a folder that :func:`write_curated` wrote."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return read_live(reader, spark, path) if live_folders(spark, path) else reader.parquet(path)
 
 
 def read_curated(spark: SparkSession, path: str, schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
     """The curated table with its columns in the order of ``schema``, which may name further columns."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return read_all(spark, path, schema).select(*schema.names)
 
 
 def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
     """Rows and data files of each year and month partition, to size writers and spot months of small files."""
-    files = spark.read.schema(CURATED_SCHEMA).parquet(path).groupBy("year", "month", "_metadata.file_path").agg(F.count(F.lit(1)).alias("rows"))
+    files = read_all(spark, path, CURATED_SCHEMA).groupBy("year", "month", "_metadata.file_path").agg(F.count(F.lit(1)).alias("rows"))
     return files.groupBy("year", "month").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
 
 

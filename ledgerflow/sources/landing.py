@@ -63,9 +63,14 @@ def read_landed_records(spark: SparkSession, landing_dir: str, schema: T.StructT
 
     Spark's JSON source reads such a NaN as the text ``NaN``, which is a value.
     """
+    return landed_records(read_landing_lines(spark, landing_dir), schema)
+
+
+def landed_records(lines: DataFrame, schema: T.StructType = TXN_SCHEMA) -> DataFrame:
+    """Lines with ``payload`` and their day as records; see :func:`read_landed_records`."""
     text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
     fields = T.StructType([T.StructField(f.name, T.VariantType()) if f.name in text else f for f in schema.fields])
-    rows = read_landing_lines(spark, landing_dir).select(payload_fields("payload", fields).alias("row"), *LANDING_PARTITIONS)
+    rows = lines.select(payload_fields("payload", fields).alias("row"), *LANDING_PARTITIONS)
     return rows.select(*(text_of(F.col("row")[n]).alias(n) if n in text else F.col("row")[n].alias(n) for n in schema.names), *LANDING_PARTITIONS)
 
 

@@ -3,18 +3,18 @@
 The table is Parquet, hash-bucketed by key into ``bucket=N`` folders. Merging
 a batch rewrites only the buckets the batch touches: their current rows and
 the batch's rows are combined, the row with the highest version wins per key,
-and the result replaces those bucket folders (dynamic partition overwrite). The
-number of buckets is part of the folder names, so later merges keep it.
-The merged rows are checkpointed first, so the rewrite never reads the files
-it replaces. Merging is idempotent, so a replayed micro-batch changes nothing.
+and the result is written beside those buckets and takes their place in one step
+(see :mod:`ledgerflow.sources.versions`), so a crash loses no rows. The number
+of buckets is part of the folder names, so later merges keep it.
+Merging is idempotent, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.versions import live_folders, publish_partitions, read_live, remove_superseded
 from ledgerflow.workspace import shared_root
 
 DEFAULT_BUCKETS = 64
@@ -36,14 +36,15 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key, ver
     """Merge ``batch`` into the table: per ``key`` (a column or a list), the row with the highest ``version`` wins.
 
     The touched bucket numbers (at most ``buckets`` small integers) are
-    collected to prune the read of the current table.
+    collected to prune the read of the current table. The buckets replaced stay
+    for readers until the next merge.
     """
     shared_root(spark)
     keys = _keys(key)
     current = _table(spark, table_dir)
     stored = current.select("buckets").first() if current is not None else None
     buckets = stored.buckets if stored else buckets
-    incoming = _latest(batch, keys, version).withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    incoming = _latest(batch, keys, version).withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))).checkpoint()
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
@@ -53,29 +54,20 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key, ver
         combined = kept.unionByName(incoming, allowMissingColumns=True)
     merged = _latest(combined.drop("bucket"), keys, version).withColumn("buckets", F.lit(buckets)).withColumn(
         "bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    ).checkpoint(eager=True)
-    (
-        merged.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("buckets", "bucket")
-        .parquet(table_dir)
     )
+    rows = merged.repartition("bucket").write.partitionBy("buckets", "bucket")
+    publish_partitions(spark, table_dir, rows.parquet, levels=2)
+    remove_superseded(spark, table_dir, keep=2)
 
 
 def _table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The stored table with the columns of all its files; None only where there is no such path yet."""
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(table_dir)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    """The stored table with the columns of all its files; None before the first merge."""
+    return read_live(spark.read.option("mergeSchema", "true"), spark, table_dir) if live_folders(spark, table_dir) else None
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every current record; columns that only some batches had are null elsewhere."""
-    return spark.read.option("mergeSchema", "true").parquet(table_dir).drop("buckets", "bucket")
+    return read_live(spark.read.option("mergeSchema", "true"), spark, table_dir).drop("buckets", "bucket")
 
 
 def run_merge_query(spark: SparkSession, updates: DataFrame, table_dir: str, key: str, version: str,

@@ -6,8 +6,9 @@ import os
 import pytest
 
 from ledgerflow.plans import erase
+from ledgerflow.sources import versions
 from ledgerflow.sources.landing import read_landing_lines, write_lines
-from ledgerflow.sources.versions import clear_old_versions, live_version, publish_version
+from ledgerflow.sources.versions import live_version, publish_version, remove_superseded
 from ledgerflow.workspace import new_folder
 
 LINES = [
@@ -40,6 +41,10 @@ def files_holding(folder, text):
     return found
 
 
+def version_folders(table):
+    return [n for n in os.listdir(table.removeprefix("file:")) if n.startswith("table_version=")]
+
+
 KEPT = (sorted(line for line, *_ in LINES if json.loads(line)["Customer_ID"] != 1), [0, 2])
 
 
@@ -47,14 +52,43 @@ def test_erased_customers_are_in_no_file(spark):
     landing, curated = tables(spark)
     requests = spark.createDataFrame([(1,), (1,), (99,), (None,)], "Customer_ID long")
     assert files_holding(landing, "erase me") and files_holding(curated, "erase me")
-    assert erase.erase_customers(spark, requests, landing, curated) == (True, True)
+    assert erase.erase_customers(spark, requests, landing, curated) == []
     assert left(spark, landing, curated) == KEPT
     assert not files_holding(landing, "erase me") and not files_holding(curated, "erase me")
     live = live_version(spark, landing)
-    assert erase.erase_customers(spark, requests, landing, curated) == (False, False)
+    assert erase.erase_customers(spark, requests, landing, curated) == []
     assert live_version(spark, landing) == live
 
 
+def test_versions_of_earlier_runs_are_named_and_left(spark, monkeypatch):
+    landing, curated = tables(spark)
+    older = [live_version(spark, landing), live_version(spark, curated)]
+    monkeypatch.setattr(versions, "_written", set())
+    requests = spark.createDataFrame([(1,)], "Customer_ID long")
+    assert erase.erase_customers(spark, requests, landing, curated) == older
+    assert left(spark, landing, curated) == KEPT and all(files_holding(folder, "erase me") for folder in older)
+
+
+def test_partitions_are_replaced_or_added_to(spark):
+    table = new_folder(spark, "versions-test")
+
+    def write(rows):
+        return spark.createDataFrame(rows, "v string, a int, b int").write.partitionBy("a", "b").parquet
+
+    def held():
+        return sorted((r.v, r.a, r.b) for r in versions.read_live(spark.read, spark, table).collect())
+
+    publish_version(spark, table, write([("x", 1, 1), ("y", 1, None), ("z", 2, 1)]))
+    assert versions.publish_partitions(spark, table, write([("Y", 1, None)]), 2)
+    assert held() == [("Y", 1, None), ("x", 1, 1), ("z", 2, 1)]
+    assert versions.publish_partitions(spark, table, write([("X", 1, 1)]), 2, append=True)
+    assert not versions.publish_partitions(spark, table, write([]), 2)
+    assert remove_superseded(spark, table) == []
+    assert held() == [("X", 1, 1), ("Y", 1, None), ("x", 1, 1), ("z", 2, 1)]
+    with pytest.raises(ValueError, match="spread"):
+        live_version(spark, table)
+
+
 def test_a_failure_midway_loses_nothing_and_is_completed(spark, monkeypatch):
     landing, curated = tables(spark)
     before = left(spark, landing, curated)
@@ -69,7 +103,7 @@ def test_a_failure_midway_loses_nothing_and_is_completed(spark, monkeypatch):
             erase.erase_customers(spark, requests, landing, curated)
     assert left(spark, landing, curated) == before
     with monkeypatch.context() as patch:
-        patch.setattr(erase, "clear_old_versions", fail)
+        patch.setattr(erase, "remove_superseded", fail)
         with pytest.raises(RuntimeError):
             erase.erase_customers(spark, requests, landing, curated)
     assert left(spark, landing, curated)[0] == KEPT[0] and files_holding(landing, "erase me")
@@ -89,7 +123,8 @@ def test_only_one_of_two_writers_publishes(spark):
     with pytest.raises(Exception, match="exist"):
         publish_version(spark, table, overtaken)
     assert spark.read.parquet(live_version(spark, table)).count() == 3
-    assert clear_old_versions(spark, table) == 2
+    assert len(version_folders(table)) == 3
+    assert remove_superseded(spark, table) == [] and len(version_folders(table)) == 1
     assert spark.read.parquet(live_version(spark, table)).count() == 3
     with pytest.raises(FileNotFoundError):
         live_version(spark, new_folder(spark, "versions-test"))
