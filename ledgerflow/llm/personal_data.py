@@ -1,4 +1,4 @@
-"""Personal data in texts: spans of e-mail and IP addresses, payment cards, phone and bank account numbers.
+"""Personal data in texts: spans of e-mail and IP addresses, payment cards, phone and bank account numbers, and secrets.
 
 Regular expressions propose spans, checksums and value ranges confirm them,
 and words nearby raise a span's score. All of it runs as Spark SQL
@@ -48,6 +48,15 @@ def _octets_valid(address: Column) -> Column:
     return F.forall(F.split(address, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _looks_random(word: Column) -> Column:
+    """Whether a word mixes letters and digits and has at least ten different characters."""
+    return word.rlike("[0-9]") & word.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(word, ""))) >= 10)
+
+
+# Words beside which a long random word is taken for a credential.
+SECRET_WORDS = "token|secret|passw|credential|auth|(?:api|access|private)[ _-]?key"
+
+
 class Kind(NamedTuple):
     """How one kind of personal data is found.
 
@@ -112,6 +121,14 @@ KINDS = (
         0.3,
         "phone|tel|call|mobile|fax",
     ),
+    Kind(
+        "secret",
+        f"(?i){SECRET_WORDS}",
+        "(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+",
+        _looks_random,
+        0.3,
+        SECRET_WORDS,
+    ),
 )
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"

@@ -133,13 +133,17 @@ def test_personal_data_spans(spark):
         "tel +1 (555) 010-9999 iban GB82 WEST 1234 5698 7654 32",
         None,
         "1" * 100_000,
+        "API_key = 'q7Zp2Lx9Vb4Nc8Rt1Wm6' token aaaaaaaaaaaaaaaaaaa1 secret internationalisation",
+        "commit 24be64439e3e49cf46b2d7c90f3602a3d0b907ff",
+        "token " + "a1" * 50_000,
     ]
     rows = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(table(spark, texts)).collect()}
     assert rows[0] == [("email", 8, 28), ("email", 32, 37)]
     assert rows[1] == [("card", 5, 24)]
     assert rows[2] == [("ip", 5, 15)]
     assert rows[3] == [("phone", 4, 21), ("iban", 27, 54)]
-    assert rows[4] == rows[5] == []
+    assert rows[4] == rows[5] == rows[7] == rows[8] == []
+    assert rows[6] == [("secret", 11, 31)]
 
 
 def test_conversations_read_back(spark):
