@@ -190,7 +190,10 @@ def plain_katz(training):
     return probability, share
 
 
-def test_language_model_counts_all_word_pairs(spark):
+@pytest.mark.parametrize(("hot_share", "bucket_bytes"), [(language_model.HOT_SHARE, language_model.BUCKET_BYTES), (1, 2000), (0.01, 20_000)])
+def test_language_model_counts_all_word_pairs(spark, monkeypatch, hot_share, bucket_bytes):
+    monkeypatch.setattr(language_model, "HOT_SHARE", hot_share)
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", bucket_bytes)
     rng = random.Random(6)
     common = [f"common{k}" for k in range(1100)]
     training = [" ".join(common)] * 3 + ["rare1 rare2 rare3 rare4"] + [" ".join(rng.choices("abcdefg", k=9)) for _ in range(40)]
