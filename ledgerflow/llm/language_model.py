@@ -47,16 +47,25 @@ TIMES = [f"times_{r}" for r in range(1, DISCOUNTED + 2)]
 
 
 class Held(NamedTuple):
-    """Sorted keys and their counts."""
+    """Sorted hashes and their counts; ``starts`` says where each value of the leading bits begins."""
 
     keys: np.ndarray
     counts: np.ndarray
+    starts: np.ndarray
 
     def places(self, keys: np.ndarray) -> np.ndarray:
         """Where each key is, the number of held keys for those not held."""
-        at = np.searchsorted(self.keys, keys)
-        if len(self.keys):
-            at[self.keys[np.minimum(at, len(self.keys) - 1)] != keys] = len(self.keys)
+        size = len(self.keys)
+        if not size:
+            return np.zeros(len(keys), np.int64)
+        # Hashes are spread evenly, so few steps lead from the start to the key.
+        at = self.starts[keys >> np.uint64(65 - len(self.starts).bit_length())].astype(np.int64)
+        left = np.flatnonzero(at < size)
+        while len(left):
+            left = left[self.keys[at[left]] < keys[left]]
+            at[left] += 1
+            left = left[at[left] < size]
+        at[self.keys[np.minimum(at, size - 1)] != keys] = size
         return at
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -119,11 +128,12 @@ def pairs_among(texts: DataFrame, some: np.ndarray) -> DataFrame:
     """``before, word, n``: how often each of ``some`` words (sorted) follows each other one; tasks first add up their own."""
 
     def run(batches):
+        held = hold(some, np.ones(len(some), np.int64))
         keys, counts, size = np.zeros(0, np.int64), np.zeros(0, np.int64), len(some)
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes = with_ends(read_words(part.column("text")))[0]
-                at = Held(some, some).places(np.concatenate([[END], hashes]))
+                at = held.places(np.concatenate([[END], hashes]))
                 known = (at[:-1] < size) & (at[1:] < size)
                 new, times = np.unique((at[:-1] * size + at[1:])[known], return_counts=True)
                 keys, which = np.unique(np.concatenate([keys, new]), return_inverse=True)
@@ -157,9 +167,13 @@ def _discounted(n: Column, ratios: np.ndarray) -> Column:
     return n * F.when(n <= DISCOUNTED, F.get(F.array(*map(F.lit, ratios.tolist())), n.cast("int"))).otherwise(1.0)
 
 
-def _held(keys: np.ndarray, counts: np.ndarray) -> Held:
+def hold(keys: np.ndarray, counts: np.ndarray) -> Held:
+    """Sort keys and their counts for look-ups."""
     order = np.argsort(keys)
-    return Held(keys[order], counts[order])
+    keys = keys[order]
+    bits = len(keys).bit_length() + 1
+    leading = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    return Held(keys, counts[order], np.searchsorted(keys, leading).astype(np.int32))
 
 
 def _pack(columns: np.ndarray) -> bytes:
@@ -324,12 +338,12 @@ def score_rows(rows: DataFrame, held_rows: int = HELD_ROWS) -> DataFrame:
     unseen = (mass - kept) / mass
 
     common = _most_frequent(words, word_sizes, held_rows).toArrow()
-    held = _held(common.column("word").to_numpy().view(np.uint64), common.column("n").to_numpy())
+    held = hold(common.column("word").to_numpy().view(np.uint64), common.column("n").to_numpy())
     # Both words of a hot pair are as frequent as the pair, so there are few to try.
     least = int(train_tokens * HOT_SHARE)
     hot = pairs_among(texts, held.keys[held.counts > least]).where(F.col("n") > least).toArrow()
     before, after = (hot.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))
-    model = spark.sparkContext.broadcast((held, _held(pair_keys(before, after), hot.column("n").to_numpy())))
+    model = spark.sparkContext.broadcast((held, hold(pair_keys(before, after), hot.column("n").to_numpy())))
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     folder = new_folder(spark, "word-pairs")

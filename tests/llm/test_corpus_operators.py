@@ -211,6 +211,15 @@ def test_language_model_counts_all_word_pairs(spark, monkeypatch, hot_share, buc
     assert rows[0] > rows[1] + 1
 
 
+def test_held_hashes_are_found():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 2, 1000):
+        keys = np.unique(np.concatenate([rng.integers(0, 1 << 64, size, np.uint64), np.array([0, 5, 2**64 - 1][: size // 2], np.uint64)]))
+        asked = np.concatenate([keys, rng.integers(0, 1 << 64, 500, np.uint64)])
+        held = language_model.hold(keys[::-1], np.arange(len(keys), 0, -1))
+        assert held.find(asked).tolist() == [*range(1, len(keys) + 1), *[0] * 500]
+
+
 def test_language_model_counts(spark):
     docs = table(spark, ODD)
     rows = {r.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id <> 4")).collect()}
