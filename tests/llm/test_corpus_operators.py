@@ -230,6 +230,7 @@ def test_language_model_counts(spark):
         base = sum(np.log10((known[w] + 1) / (known.total() + len(known) + 1)) for w in own)
         assert rows[k].base_score == pytest.approx(base) and rows[k].score <= 0
     assert all(np.isfinite(r.score) for r in language_model.score_texts(docs, docs.limit(0)).collect())
+    assert language_model.score_texts(docs.limit(0), docs).count() == language_model.score_texts(docs.limit(0), docs.limit(0)).count() == 0
 
 
 def test_rows_are_dropped_one_by_one_where_ids_repeat_or_are_missing(spark):
