@@ -22,6 +22,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the cluster's shared checkpoint folder and read it back.
+
+    Spark then plans with the size of the files. A checkpoint keeps the estimate
+    of its plan, and estimates of joins multiply: in a loop that joins its last
+    result with itself they double in length each round and fill the driver.
+    """
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id written as text, modulo ``folds``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")

@@ -22,6 +22,7 @@ from ledgerflow.llm import (
     toxicity,
     web_archive,
 )
+from ledgerflow.llm.components import components
 
 SCHEMA = "doc_id long, text string, body string, spans int"
 PROSE = "the quick brown fox jumps over the lazy dog while seven wise owls watch from an old oak tree near the quiet river"
@@ -80,6 +81,13 @@ def test_copies_without_their_original_have_few_links(spark):
     assert near_dedup.near_groups(docs, "id").where("kept").count() == 1
 
 
+def test_size_estimates_stay_short_over_many_steps(spark):
+    chain = spark.range(1, 300).selectExpr("id AS a", "id - 1 AS b")
+    found = components(chain)
+    assert {tuple(r) for r in found.collect()} == {(k, 0) for k in range(300)}
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40
+
+
 def test_near_groups_equal_brute_force(spark):
     rng = random.Random(2)
     base = [rng.choice("abcdefghij") + str(rng.randint(0, 400)) for _ in range(120)]
