@@ -36,7 +36,7 @@ HOT_SHARE = 1 / 4096
 # Words that a task packs at once.
 WORDS_AT_ONCE = 1 << 21
 # Text whose pairs fill one bucket.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 # Counts up to this are discounted.
 DISCOUNTED = 5
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -264,6 +264,8 @@ def count_pairs(blocks: DataFrame, model, id_type: str, word_ratios: np.ndarray,
             hashes.append(full)
             start += len(own)
         doc, code, (before, word) = np.concatenate(docs), np.concatenate(codes), np.concatenate(hashes, axis=1)
+        # A bucket's columns are the most that a task holds, so their parts go first.
+        del docs, codes, hashes, full, block
         order = np.argsort(pair_keys(before, word))
         doc, code, before, word = doc[order], code[order], before[order], word[order]
         begin = _runs(before, word)
