@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import store
+from ledgerflow.llm.tables import shuffled, store
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,12 +20,12 @@ def components(links: DataFrame) -> DataFrame:
     both = store(both.where("a <> b").distinct(), "links")
     labels = store(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:
-        offers = both.join(labels, both["b"] == labels["id"]).select(F.col("a").alias("id"), "component")
+        offers = both.join(shuffled(labels), both["b"] == labels["id"]).select(F.col("a").alias("id"), "component")
         lowest = labels.union(offers).groupBy("id").agg(F.min("component").alias("component"))
         heads = labels.select(F.col("id").alias("component"), F.col("component").alias("beyond"))
-        after = lowest.join(heads, "component").select("id", F.least("component", "beyond").alias("component"))
+        after = lowest.join(shuffled(heads), "component").select("id", F.least("component", "beyond").alias("component"))
         after = store(after, "labels")
-        changed = after.join(labels, ["id", "component"], "left_anti").limit(1).count()
+        changed = after.join(shuffled(labels), ["id", "component"], "left_anti").limit(1).count()
         labels = after
         if not changed:
             return labels

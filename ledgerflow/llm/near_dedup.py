@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.tables import cut_lineage, map_batches, number_rows, read_table
+from ledgerflow.llm.tables import cut_lineage, map_batches, number_rows, read_table, shuffled
 from ledgerflow.llm.words import distinct_sets, read_words, shingles, slices
 
 SHINGLE_WORDS = 5
@@ -93,7 +93,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     """
     keys = sets.select("id", F.explode("bands").alias("band"))
     heads = cut_lineage(keys.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    own = keys.join(heads, "band").groupBy("id").agg(F.collect_set("head").alias("heads"))
+    own = keys.join(shuffled(heads), "band").groupBy("id").agg(F.collect_set("head").alias("heads"))
     linked = own.select(F.explode(F.array_append("heads", F.col("id"))).alias("a"), F.array_min("heads").alias("b"))
     return linked.where("a <> b").distinct()
 
@@ -160,8 +160,9 @@ def _cells(members: DataFrame, docs: DataFrame, task_shingles: int) -> DataFrame
     total = sizes.where(F.col("all") <= task_shingles).agg(F.sum("all")).first()[0] or 0
     shared = int(total // task_shingles) + 1
     half = task_shingles / 2
-    dealt = members.join(sizes, "family")
-    large = F.col("all") > task_shingles
+    # Only large families have a size here: a short list, as each fills a task.
+    dealt = members.join(F.broadcast(sizes.where(F.col("all") > task_shingles)), "family", "left")
+    large = F.col("all").isNotNull()
     probe_blocks = F.when(large, F.ceil(F.col("probes") / half)).otherwise(1)
     member_blocks = F.when(large, F.ceil(F.col("all") / half)).otherwise(1)
     place = F.xxhash64("id", F.lit(1))
@@ -177,7 +178,7 @@ def _cells(members: DataFrame, docs: DataFrame, task_shingles: int) -> DataFrame
     cell = F.when(large, F.xxhash64("family", "at.p", "at.m")).otherwise(F.pmod(F.xxhash64("family"), F.lit(shared)))
     placed = dealt.select("family", "id", "all", F.explode(F.coalesce(own, spread)).alias("at"))
     placed = placed.groupBy("family", "id", cell.alias("cell")).agg(F.max("at.probe").alias("probe"))
-    return placed.join(docs.select("id", "text"), "id")
+    return shuffled(placed).join(docs.select("id", "text"), "id")
 
 
 def similar_links(families: DataFrame, docs: DataFrame, task_shingles: int = TASK_SHINGLES) -> DataFrame:
@@ -189,18 +190,19 @@ def similar_links(families: DataFrame, docs: DataFrame, task_shingles: int = TAS
     largest group is compared with all members, which covers every pair that
     is not yet connected.
     """
-    sizes = cut_lineage(families.groupBy("family").agg(F.sum("n_shingles").alias("all")))
+    sizes = families.groupBy("family").agg(F.sum("n_shingles").alias("all"))
+    # A short list, as each of these families fills a task.
+    large = cut_lineage(sizes.where(F.col("all") > task_shingles))
     share = F.col("all") * F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
-    first = families.join(sizes, "family").withColumn("probe", (F.col("all") <= task_shingles) | (share < task_shingles / 2))
+    first = families.join(F.broadcast(large), "family", "left").withColumn("probe", F.col("all").isNull() | (share < task_shingles / 2))
     links = cut_lineage(compare(_cells(first.drop("all"), docs, task_shingles)))
-    large = sizes.where(F.col("all") > task_shingles).select("family")
     if not large.limit(1).count():
         return links
     groups = components(links).withColumnRenamed("component", "group_id")
-    members = first.where("all > " + str(task_shingles)).join(groups, "id", "left")
+    members = first.where("all is not null").join(shuffled(groups), "id", "left")
     members = cut_lineage(members.select("family", "id", "n_shingles", "probe", F.coalesce("group_id", "id").alias("group_id")))
     largest = members.groupBy("family", "group_id").count().groupBy("family").agg(F.max_by("group_id", "count").alias("largest"))
-    rest = members.join(cut_lineage(largest), "family")
+    rest = members.join(F.broadcast(cut_lineage(largest)), "family")
     rest = rest.select("family", "id", "n_shingles", (~F.col("probe") & (F.col("group_id") != F.col("largest"))).alias("probe"))
     return links.union(compare(_cells(cut_lineage(rest), docs, task_shingles)))
 
@@ -218,13 +220,13 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tas
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     sketches = cut_lineage(sketch(texts))
     heads = cut_lineage(sketches.where("content is not null").groupBy("content").agg(F.min("id").alias("head")))
-    sets = sketches.join(heads.withColumnRenamed("head", "id"), ["content", "id"]).dropDuplicates(["content", "id"])
+    sets = sketches.join(shuffled(heads.withColumnRenamed("head", "id")), ["content", "id"]).dropDuplicates(["content", "id"])
     # An id that heads several sets, as its rows differ, stands for all of them.
     sets = sets.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"), F.flatten(F.collect_list("bands")).alias("bands"))
-    families = candidate_families(sets.select("id", "bands")).join(sets.select("id", "n_shingles"), "id")
+    families = shuffled(candidate_families(sets.select("id", "bands"))).join(sets.select("id", "n_shingles"), "id")
     links = similar_links(cut_lineage(families), texts, task_shingles)
     groups = components(links).withColumnRenamed("id", "head")
-    known = sketches.select("id", "n_shingles", "content").join(heads, "content", "left").join(groups, "head", "left")
+    known = sketches.select("id", "n_shingles", "content").join(shuffled(heads), "content", "left").join(shuffled(groups), "head", "left")
     component = F.coalesce("component", "head", "id")
     return known.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
@@ -242,4 +244,4 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """
     rows = number_rows(docs, "__row")
     dropped = near_groups(rows, "__row").where("not kept").select(F.col("doc_id").alias("__row"))
-    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)
+    return rows.join(shuffled(dropped), "__row", "left_anti").select(*docs.columns)

@@ -34,6 +34,16 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` marked to be joined by shuffling both sides.
+
+    Tables that grow with the corpus stay below Spark's limit for broadcasts up
+    to millions of short rows. The driver would hold a copy of each, several times
+    larger than its files, and a job of many joins would fill it.
+    """
+    return df.hint("merge")
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id written as text, modulo ``folds``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")

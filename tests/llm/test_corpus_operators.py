@@ -347,3 +347,11 @@ def test_the_source_digest_is_kept(spark):
     df = df.select("*", *(F.lit(None).cast("string").alias(c) for c in ("target_uri", "date")), F.lit(None).cast("map<string,string>").alias("http_headers"))
     digests = {r.refers_to: r.headers["WARC-Source-Payload-Digest"] for r in web_archive.derive_records(df).collect()}
     assert digests["<a>"] == "sha1:GIVEN" and digests["<b>"].startswith("sha1:") and digests["<b>"] != "sha1:GIVEN"
+
+
+def test_near_copies_are_joined_without_broadcasts_that_grow_with_the_documents(spark):
+    words = "one two three four five six seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(1, words), (2, words), (3, "something else"), (4, None)], "doc_id long, text string")
+    groups = near_dedup.near_groups(docs)
+    assert "BroadcastExchange" not in groups._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
