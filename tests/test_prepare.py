@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.plans.prepare import prepare_folder
 from ledgerflow.sources.csv_files import read_csv_folder
@@ -103,3 +104,18 @@ def test_rows_without_a_time_are_numbered_over_many_tasks(spark):
     df = spark.range(1000).selectExpr("cast(null as timestamp_ntz) as t", "id")
     rows = number_in_order(df, ["t", "id"], "position", partitions=8)
     assert [r.position for r in rows.orderBy("id").collect()] == list(range(1, 1001))
+
+
+def test_an_export_is_written_from_the_numbered_ranges_without_sorting_again(spark, tmp_path, monkeypatch):
+    from ledgerflow.plans import prepare
+    from ledgerflow.schema import TXN_SCHEMA
+
+    exported = []
+    monkeypatch.setattr(prepare, "write_csv", lambda rows, folder, single_file: exported.append(rows))
+    days = [f"2024-01-{1 + k % 28:02d}" for k in range(500)]
+    cells = [F.lit(None).cast(f.dataType).alias(f.name) for f in TXN_SCHEMA.fields if f.name not in ("Transaction_ID", "Transaction_Date")]
+    rows = spark.createDataFrame([(f"T{k:03d}", day) for k, day in enumerate(days)], "Transaction_ID string, Transaction_Date string")
+    prepare.prepare_export(spark, rows.select("*", *cells), str(tmp_path / "export"))
+    assert "rangepartitioning" not in exported[0]._jdf.queryExecution().executedPlan().toString()
+    got = [(r.Transaction_Date, r.Transaction_ID) for r in exported[0].collect()]
+    assert len(got) == 500 and got == sorted(got)
