@@ -46,7 +46,7 @@ def strict_base64(data: Column | str) -> Column:
     """Bytes of standard padded base64 text; null for any other text."""
     data = _col(data)
     well_formed = (F.length(data) % 4 == 0) & data.rlike(r"^[A-Za-z0-9+/]*={0,2}\z")
-    return F.when(well_formed, F.try_to_binary(data, F.lit("base64")))
+    return F.when(well_formed, F.unbase64(data))
 
 
 def utf8_text(raw: Column | str) -> Column:
@@ -109,9 +109,8 @@ def json_items(text: Column | str) -> Column:
 
 def text_of(value: Column) -> Column:
     """A JSON value as text, whatever its kind; null for null and bare NaN."""
-    return F.when(F.schema_of_variant(value) != "DOUBLE", F.try_variant_get(value, "$", "string")).otherwise(
-        F.when(~F.isnan(F.try_variant_get(value, "$", "double")), F.try_variant_get(value, "$", "string"))
-    )
+    text = F.try_variant_get(value, "$", "string")
+    return F.when((text != "NaN") | (F.schema_of_variant(value) != "DOUBLE"), text)
 
 
 def payload_kinds(text: Column | str) -> Column:

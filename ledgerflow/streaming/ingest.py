@@ -33,17 +33,16 @@ def classify(messages: DataFrame) -> DataFrame:
 
     Works on received envelopes (base64 text in ``data``) and on published
     messages (raw bytes in ``value``).
+
+    The columns are unpacked from a list of one struct: Spark does not move a
+    filter on them below that step, where it would judge every message twice.
     """
     text = utf8_text("value") if "value" in messages.columns else decode_data("data")
-    routed = messages.withColumn(
-        "_routed", let(text, lambda t: F.struct(t.alias("payload"), route(t).alias("r")))
-    )
-    return routed.select(
-        *messages.columns,
-        F.col("_routed.payload").alias("payload"),
-        F.col("_routed.r.reason").alias("reason"),
-        F.col("_routed.r.landing_date").alias("landing_date"),
-    )
+
+    def judged(payload):
+        return let(route(payload), lambda r: F.struct(payload.alias("payload"), r["reason"].alias("reason"), r["landing_date"].alias("landing_date")))
+
+    return messages.select(*messages.columns, F.inline(F.transform(F.array(text), judged)))
 
 
 def landed_lines(classified: DataFrame, one_file_per_day: bool = False) -> DataFrame:
@@ -60,7 +59,9 @@ def landed_lines(classified: DataFrame, one_file_per_day: bool = False) -> DataF
     )
     if one_file_per_day:
         return lines.repartition(*LANDING_PARTITIONS)
-    return lines.repartitionByRange(*LANDING_PARTITIONS, F.xxhash64("value"))
+    # Cutting ranges reads the rows twice. Shuffled first, they are judged only once.
+    spread = lines.repartition("value").withColumn("_place", F.xxhash64("value"))
+    return spread.repartitionByRange(*LANDING_PARTITIONS, "_place").drop("_place")
 
 
 def rejected(classified: DataFrame) -> DataFrame:

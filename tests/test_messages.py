@@ -70,3 +70,15 @@ def test_arrival_delay_profile(spark, tables_dir):
         for q, v in ((0.5, g.p50_delay_hours), (0.9, g.p90_delay_hours), (0.99, g.p99_delay_hours)):
             ranks = [i + 1 for i, x in enumerate(vs) if math.isclose(x, v, abs_tol=1e-9)]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
+
+
+def test_messages_are_parsed_once_where_accepted_ones_are_chosen(spark):
+    """Messages made up for the test."""
+    from ledgerflow.streaming.ingest import classify
+
+    values = ['{"Transaction_Date":"2024-01-05"}', '{"Transaction_Date":""}', "{"]
+    rows = spark.createDataFrame([(v.encode(),) for v in values] + [(None,)], "value binary")
+    accepted = classify(rows).where("reason IS NULL").select("payload", "landing_date")
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [(r.payload, str(r.landing_date)) for r in accepted.collect()] == [(values[0], "2024-01-05")]
+    assert sorted(r.reason or "" for r in classify(rows).collect()) == ["", "bad_encoding", "bad_json", "missing_date"]
