@@ -43,10 +43,19 @@ def _col(c):
 
 
 def strict_base64(data: Column | str) -> Column:
-    """Bytes of standard padded base64 text; null for any other text."""
+    """Bytes of standard padded base64 text; null for any other text.
+
+    The decoder refuses foreign characters and misplaced padding, but skips white space and lets padding
+    lack. Both show in the lengths, so that the text need not be matched character by character.
+    """
     data = _col(data)
-    well_formed = (F.length(data) % 4 == 0) & data.rlike(r"^[A-Za-z0-9+/]*={0,2}\z")
-    return F.when(well_formed, F.unbase64(data))
+
+    def if_standard(raw):
+        size = F.octet_length(raw)
+        padded = (size % 3 == 0) | data.endswith("=")
+        return F.when(padded & (F.octet_length(data) == F.ceil(size / 3) * 4), raw)
+
+    return let(F.try_to_binary(data, F.lit("base64")), if_standard)
 
 
 def utf8_text(raw: Column | str) -> Column:
@@ -161,10 +170,18 @@ def route(text: Column | str) -> Column:
     """
     text = _col(text)
 
-    def with_probe(found):
+    # An object whose only closing brace is the last character can't be followed by anything, so it needs no seal.
+    ends_once = text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text))
+
+    def with_end(alone):
+        listed = F.when(alone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(_sealed(text))
+        return let(payload_fields(listed, _SEALED_DATE), lambda found: with_probe(found, alone))
+
+    def with_probe(found, alone):
         probe = F.get(found, F.lit(0))
         date = probe["Transaction_Date"]
-        is_object = F.coalesce((F.size(found) == 2) & probe.isNotNull() & (F.get(found, F.lit(1))["_end"] == F.md5(text)), F.lit(False))
+        whole = F.when(alone, F.size(found) == 1).otherwise((F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == F.md5(text)))
+        is_object = F.coalesce(probe.isNotNull() & whole, F.lit(False))
 
         def with_date(written):
             def with_landing(landing):
@@ -180,7 +197,7 @@ def route(text: Column | str) -> Column:
 
         return let(string_value(date), with_date)
 
-    return let(payload_fields(_sealed(text), _SEALED_DATE), with_probe)
+    return let(ends_once, with_end)
 
 
 def reject_reason(text: Column | str) -> Column:

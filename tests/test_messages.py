@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from ledgerflow.functions.messages import reject_reason, strict_base64
 from ledgerflow.operators import inbound
 from ledgerflow.sources.tables import messages
 from tests import brute_messages as brute
@@ -82,3 +83,30 @@ def test_messages_are_parsed_once_where_accepted_ones_are_chosen(spark):
     assert accepted._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
     assert [(r.payload, str(r.landing_date)) for r in accepted.collect()] == [(values[0], "2024-01-05")]
     assert sorted(r.reason or "" for r in classify(rows).collect()) == ["", "bad_encoding", "bad_json", "missing_date"]
+
+
+def test_only_standard_base64_is_decoded(spark):
+    # Texts made up for the test: white space, lacking or misplaced padding and foreign characters.
+    texts = ["", "QQ==", "QUI=", "QUJD", "QR==", "QQ", "QQ  ", "QUI ", "QUJD\n", "QU JD", "QUI=QUJD", "====", "QUJ-", "QUJDR", "QUI=\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "data string").select("data", strict_base64("data").alias("raw"))
+    got = {r.data: bytes(r.raw) for r in rows.collect() if r.raw is not None}
+    assert got == {"": b"", "QQ==": b"A", "QUI=": b"AB", "QUJD": b"ABC", "QR==": b"A"}
+    assert "RLIKE" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_braces_and_text_after_an_object(spark):
+    # Payloads made up for the test, some deliberately broken.
+    dated = '"Transaction_Date": "2024-01-02"'
+    reasons = {
+        f"{{{dated}}}": None,
+        f'{{{dated}, "note": "}}"}}': None,
+        f'{{{dated}, "promo": {{"code": "A"}}}}': None,
+        f"{{{dated}}} ": None,
+        f"{{{dated}}}}}": "bad_json",
+        f"{{{dated}}} x": "bad_json",
+        f"{{{dated}, x}}": "bad_json",
+        f"{{{dated}": "bad_json",
+        "{}": "missing_date",
+    }
+    rows = spark.createDataFrame([(t,) for t in reasons], "payload string").select("payload", reject_reason("payload").alias("reason"))
+    assert {r.payload: r.reason for r in rows.collect()} == reasons
