@@ -80,13 +80,12 @@ def customer_totals(messages: DataFrame) -> DataFrame:
     A resend carries the same payload as its original, so keeping any one copy
     of each fingerprint gives the same totals.
     """
-    acc = _accepted(messages).withColumn("fingerprint", message_fingerprint()).dropDuplicates(["fingerprint"])
-    with_customer = acc.withColumn("Customer_ID", integer_field("payload", "Customer_ID")).where(
-        F.col("Customer_ID").isNotNull()
+    bought = _accepted(messages).select(
+        message_fingerprint().alias("fingerprint"), integer_field("payload", "Customer_ID").alias("Customer_ID"), finite_double("payload", "Revenue").alias("Revenue")
     )
-    return with_customer.groupBy("Customer_ID").agg(
+    return bought.where(F.col("Customer_ID").isNotNull()).dropDuplicates(["fingerprint"]).groupBy("Customer_ID").agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.coalesce(F.sum(finite_double("payload", "Revenue")), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("Revenue"), F.lit(0.0)).alias("revenue"),
     )
 
 

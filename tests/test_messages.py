@@ -5,6 +5,7 @@ from collections import Counter
 from ledgerflow.functions.messages import reject_reason, strict_base64
 from ledgerflow.operators import inbound
 from ledgerflow.sources.tables import messages
+from ledgerflow.streaming.aggregates import customer_totals
 from tests import brute_messages as brute
 
 
@@ -110,3 +111,8 @@ def test_braces_and_text_after_an_object(spark):
     }
     rows = spark.createDataFrame([(t,) for t in reasons], "payload string").select("payload", reject_reason("payload").alias("reason"))
     assert {r.payload: r.reason for r in rows.collect()} == reasons
+
+
+def test_customer_totals_keep_no_payload_while_resends_are_dropped(spark, small_dir):
+    plan = customer_totals(messages(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(Revenue" in plan and "first(payload" not in plan
