@@ -67,11 +67,16 @@ def read_landed_records(spark: SparkSession, landing_dir: str, schema: T.StructT
 
 
 def landed_records(lines: DataFrame, schema: T.StructType = TXN_SCHEMA) -> DataFrame:
-    """Lines with ``payload`` and their day as records; see :func:`read_landed_records`."""
+    """Lines with ``payload`` and their day as records; see :func:`read_landed_records`.
+
+    Fields and their texts are unpacked from lists of one struct: Spark does not move later filters
+    below such a step, where they would parse the line anew for every column they look at.
+    """
     text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
     fields = T.StructType([T.StructField(f.name, T.VariantType()) if f.name in text else f for f in schema.fields])
-    rows = lines.select(payload_fields("payload", fields).alias("row"), *LANDING_PARTITIONS)
-    return rows.select(*(text_of(F.col("row")[n]).alias(n) if n in text else F.col("row")[n].alias(n) for n in schema.names), *LANDING_PARTITIONS)
+    rows = lines.select(F.explode(F.array(payload_fields("payload", fields))).alias("row"), *LANDING_PARTITIONS)
+    values = F.struct(*(text_of(F.col("row")[n]).alias(n) if n in text else F.col("row")[n].alias(n) for n in schema.names))
+    return rows.select(F.explode(F.array(values)).alias("row"), *LANDING_PARTITIONS).select("row.*", *LANDING_PARTITIONS)
 
 
 def _ddl(schema) -> str:

@@ -7,7 +7,7 @@ from collections import defaultdict
 from ledgerflow.operators.curation import curate
 from ledgerflow.operators.products import recommend
 from ledgerflow.plans.etl import update_curated
-from ledgerflow.sources.landing import read_landed_records
+from ledgerflow.sources.landing import landed_records, read_landed_records
 from ledgerflow.sources.versions import live_folders
 from ledgerflow.workspace import new_folder
 
@@ -38,6 +38,13 @@ def test_new_files_are_added_once(spark):
     assert deliver(line("c", "2024-02-01", "2/1/2024"), line("e", "2024-03-01")) == second
 
 
+def test_curating_landed_lines_parses_each_once(spark):
+    lines = spark.createDataFrame([(line("a", "2024-01-05")[0], 2024, 1, 5)], "payload string, year int, month int, day int")
+    rows = curate(landed_records(lines))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert rows.count() == 1
+
+
 def test_suggestions_equal_a_plain_count(spark):
     baskets = {1: "ab", 2: "abc", 3: "bcd", 4: "abcdef", 5: "x", 6: "ef", 7: "aab"}
     sales = spark.createDataFrame([(c, p) for c, products in baskets.items() for p in products], "Customer_ID long, Product_ID string")
