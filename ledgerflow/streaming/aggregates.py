@@ -21,6 +21,7 @@ from ledgerflow.functions.dates import as_instant, event_time, wall_clock
 from ledgerflow.functions.messages import date_text, finite_double, integer_field
 from ledgerflow.streaming.current import merge_latest, read_current
 from ledgerflow.streaming.ingest import classify
+from ledgerflow.workspace import state_partitions
 
 
 def _accepted(messages: DataFrame) -> DataFrame:
@@ -130,7 +131,8 @@ def run_update_query(aggregate: DataFrame, out_dir: str, keys: list[str], availa
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute"
     )
-    query = writer.start()
+    with state_partitions(spark):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -164,11 +166,7 @@ def hourly_revenue_windows(messages: DataFrame, lateness: str = "2 hours") -> Da
 
 def run_append_query(frame: DataFrame, out_dir: str) -> None:
     """Run an append-mode query to a Parquet folder over everything available, then stop."""
-    query = (
-        frame.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start(out_dir)
-    )
+    writer = frame.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{out_dir}/_checkpoint")
+    with state_partitions(frame.sparkSession):
+        query = writer.trigger(availableNow=True).start(out_dir)
     query.awaitTermination()
