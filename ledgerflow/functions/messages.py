@@ -16,7 +16,7 @@ Validation gives every refused message the first reason it fails:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,13 +217,25 @@ def encode_row(columns: list[str], schema: T.StructType) -> Column:
     return F.encode(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), "UTF-8")
 
 
+def add_fields(rows: DataFrame, text: str, fields: str) -> DataFrame:
+    """Add the struct ``fields``: payload fields of the column ``text``, named with their types, all parsed in one go.
+
+    It is unpacked from a list of one struct: Spark does not move later filters below that step, where they
+    would parse the payload again.
+    """
+    return rows.select("*", F.explode(F.array(payload_fields(text, f"{fields}, _corrupt string"))).alias("fields"))
+
+
+def finite(value: Column | str) -> Column:
+    """The number when it is finite; null otherwise."""
+    value = _col(value)
+    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
 def finite_double(text: Column | str, field: str) -> Column:
     """A payload field as a double when it is a finite JSON number; null otherwise."""
     schema = T.StructType([T.StructField(field, T.DoubleType()), T.StructField("_corrupt", T.StringType())])
-    return let(
-        payload_fields(text, schema)[field],
-        lambda v: F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v),
-    )
+    return let(payload_fields(text, schema)[field], finite)
 
 
 def integer_field(text: Column | str, field: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import as_instant, event_time, wall_clock
-from ledgerflow.functions.messages import date_text, finite_double, integer_field
+from ledgerflow.functions.messages import add_fields, date_text, finite, finite_double
 from ledgerflow.streaming.current import merge_latest, read_current
 from ledgerflow.streaming.ingest import classify
 from ledgerflow.workspace import state_partitions
@@ -28,6 +28,10 @@ def _accepted(messages: DataFrame) -> DataFrame:
     return classify(messages).where(F.col("reason").isNull())
 
 
+def _purchases(messages: DataFrame) -> DataFrame:
+    return add_fields(_accepted(messages), "payload", "Customer_ID bigint, Revenue double")
+
+
 def daily_revenue(messages: DataFrame) -> DataFrame:
     """Per landing day: accepted messages (resends counted) and the sum of finite payload revenue."""
     acc = _accepted(messages)
@@ -81,9 +85,7 @@ def customer_totals(messages: DataFrame) -> DataFrame:
     A resend carries the same payload as its original, so keeping any one copy
     of each fingerprint gives the same totals.
     """
-    bought = _accepted(messages).select(
-        message_fingerprint().alias("fingerprint"), integer_field("payload", "Customer_ID").alias("Customer_ID"), finite_double("payload", "Revenue").alias("Revenue")
-    )
+    bought = _purchases(messages).select(message_fingerprint().alias("fingerprint"), "fields.Customer_ID", finite("fields.Revenue").alias("Revenue"))
     return bought.where(F.col("Customer_ID").isNotNull()).dropDuplicates(["fingerprint"]).groupBy("Customer_ID").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.coalesce(F.sum("Revenue"), F.lit(0.0)).alias("revenue"),
@@ -107,9 +109,7 @@ def unusual_purchases(messages: DataFrame, profiles: DataFrame, deviations: floa
     ``profiles`` is a table (see :func:`spending_profiles`) that the stream is joined with. Only what
     is found is kept as state, one row for each distinct message.
     """
-    bought = _accepted(messages).select(
-        "seq", message_fingerprint().alias("fingerprint"), integer_field("payload", "Customer_ID").alias("Customer_ID"), finite_double("payload", "Revenue").alias("Revenue")
-    )
+    bought = _purchases(messages).select("seq", message_fingerprint().alias("fingerprint"), "fields.Customer_ID", finite("fields.Revenue").alias("Revenue"))
     found = bought.join(profiles, "Customer_ID").where(F.col("Revenue") > F.col("mean_revenue") + deviations * F.col("std_revenue"))
     values = ["Customer_ID", "Revenue", "mean_revenue", "std_revenue"]
     return found.groupBy("fingerprint").agg(F.min("seq").alias("seq"), *(F.first(c).alias(c) for c in values))

@@ -88,13 +88,13 @@ def run_merge_query(spark: SparkSession, updates: DataFrame, table_dir: str, key
 
 def latest_versions(messages: DataFrame) -> DataFrame:
     """Accepted messages with a string Transaction_ID: ID, seq, landing date and finite revenue."""
-    from ledgerflow.functions.messages import finite_double, string_field
+    from ledgerflow.functions.messages import add_fields, finite, string_value
     from ledgerflow.streaming.ingest import classify
 
-    acc = classify(messages).where(F.col("reason").isNull())
+    acc = add_fields(classify(messages).where(F.col("reason").isNull()), "payload", "Transaction_ID variant, Revenue double")
     return acc.select(
-        string_field("payload", "Transaction_ID").alias("Transaction_ID"),
+        string_value(F.col("fields.Transaction_ID")).alias("Transaction_ID"),
         "seq",
         "landing_date",
-        finite_double("payload", "Revenue").alias("Revenue"),
+        finite("fields.Revenue").alias("Revenue"),
     ).where(F.col("Transaction_ID").isNotNull())

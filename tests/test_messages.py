@@ -86,6 +86,18 @@ def test_messages_are_parsed_once_where_accepted_ones_are_chosen(spark):
     assert sorted(r.reason or "" for r in classify(rows).collect()) == ["", "bad_encoding", "bad_json", "missing_date"]
 
 
+def test_payload_fields_are_parsed_together(spark):
+    """Messages made up for the test."""
+    from ledgerflow.streaming.current import latest_versions
+
+    values = ['{"Transaction_ID":"a","Revenue":1.5}', '{"Transaction_ID":"b","Revenue":NaN}', '{"Transaction_ID":"c","Revenue":"x"}', '{"Transaction_ID":5}']
+    rows = spark.createDataFrame([(k, f'{v[:-1]},"Transaction_Date":"2024-01-05"}}'.encode()) for k, v in enumerate(values)], "seq bigint, value binary")
+    found = latest_versions(rows)
+    # Once to judge the message, and once for its fields.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
+    assert sorted((r.Transaction_ID, r.Revenue) for r in found.collect()) == [("a", 1.5), ("b", None), ("c", None)]
+
+
 def test_only_standard_base64_is_decoded(spark):
     # Texts made up for the test: white space, lacking or misplaced padding and foreign characters.
     texts = ["", "QQ==", "QUI=", "QUJD", "QR==", "QQ", "QQ  ", "QUI ", "QUJD\n", "QU JD", "QUI=QUJD", "====", "QUJ-", "QUJDR", "QUI=\n"]
